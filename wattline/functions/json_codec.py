@@ -29,9 +29,22 @@ def parse_object(text: Column) -> Column:
     return F.when(F.ltrim(text).startswith("{") & v.isNotNull(), v)
 
 
+def extract_keys(v: Column, keys: Sequence[str]) -> list[Column]:
+    """Columns ``_x_<key>`` (the key's VARIANT value) and ``_t_<key>`` (its type name).
+
+    Selecting them in their own projection computes each once per row and
+    keeps the generated code of the later checks small.
+    """
+    out = []
+    for k in keys:
+        x = F.try_variant_get(v, f"$.{k}", "variant")
+        out += [x.alias(f"_x_{k}"), F.schema_of_variant(x).alias(f"_t_{k}")]
+    return out
+
+
 def json_type(v: Column, key: str) -> Column:
-    """Type name of ``key`` in object ``v`` ('BIGINT', 'DOUBLE', 'STRING', 'VOID' for null...)."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
+    """Type name of ``key`` ('BIGINT', 'DOUBLE', 'STRING', 'VOID' for null...), from ``extract_keys``."""
+    return F.col(f"_t_{key}")
 
 
 def is_number(v: Column, key: str) -> Column:
@@ -52,16 +65,16 @@ def is_string(v: Column, key: str) -> Column:
 
 
 def get_long(v: Column, key: str) -> Column:
-    return F.when(is_integer(v, key), F.try_variant_get(v, f"$.{key}", "bigint"))
+    return F.when(is_integer(v, key), F.try_variant_get(F.col(f"_x_{key}"), "$", "bigint"))
 
 
 def get_double(v: Column, key: str) -> Column:
-    return F.when(is_number(v, key), F.try_variant_get(v, f"$.{key}", "double"))
+    return F.when(is_number(v, key), F.try_variant_get(F.col(f"_x_{key}"), "$", "double"))
 
 
 def get_text(v: Column, key: str) -> Column:
     """String value, or the decimal text of a number; null when absent or null."""
-    return F.try_variant_get(v, f"$.{key}", "string")
+    return F.try_variant_get(F.col(f"_x_{key}"), "$", "string")
 
 
 def encode_object(fields: Sequence[str]) -> Column:

@@ -7,17 +7,22 @@ buckets it overlaps, and every left row is joined on its own bucket with a range
 condition. Rows after the last point are clamped into the last point's bucket,
 where the open-ended last interval covers them. Left rows are never shuffled
 when the interval side is broadcast.
+
+The interval side holds at most one interval per distinct time of the right
+side plus one copy per bucket crossed, so it is small next to the left side.
+It is materialized once; its exact row count decides the broadcast, and beyond
+the bound the join is a shuffle on the bucket, whose skewed partitions adaptive
+execution splits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import lookup_side
-
 # Intervals, not ticks, bound the broadcast: at most one per distinct second.
 MAX_BROADCAST_INTERVALS = 5_000_000
 
@@ -42,10 +47,14 @@ def asof_join(left: DataFrame, time: Column, intervals: DataFrame, payload: Sequ
         F.col("lo").alias("_iv_lo"),
         F.col("hi").alias("_iv_hi"),
         *[F.col(c).alias(f"_iv_{c}") for c in payload],
-    )
-    top = iv.select(F.max("_iv_bucket")).scalar()
-    keyed = left.withColumn("_t", time).withColumn("_bucket", F.least(F.floor(F.col("_t") / width), top))
-    side = lookup_side(iv, MAX_BROADCAST_INTERVALS)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # One small job sizes the interval side and finds its last bucket.
+    count, top = iv.agg(F.count("*"), F.max("_iv_bucket")).first()
+    side = F.broadcast(iv) if count <= MAX_BROADCAST_INTERVALS else iv
+    bucket = F.floor(F.col("_t") / width)
+    if top is not None:
+        bucket = F.least(bucket, F.lit(top))
+    keyed = left.withColumn("_t", time).withColumn("_bucket", bucket)
     cond = ((keyed["_bucket"] == side["_iv_bucket"]) & (keyed["_t"] >= side["_iv_lo"])
             & (side["_iv_hi"].isNull() | (keyed["_t"] < side["_iv_hi"])))
     joined = keyed.join(side, cond, "left")

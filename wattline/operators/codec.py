@@ -9,6 +9,7 @@ from ..functions.json_codec import (
     BAD_JSON,
     MISSING_FIELD,
     encode_object,
+    extract_keys,
     get_double,
     get_long,
     get_text,
@@ -22,6 +23,7 @@ from ..schemas import NORMALIZED_FIELDS, POWER_FIELDS
 from .messages import one_per_seq
 
 NORM_NUMERIC_KEYS = ["timestamp", "sensor_id", "V", "I", "lat", "lon"]
+KEYS = ["timestamp", "sensor_id", "sensor_name", "room", "lat", "lon", "V", "I", "Pkw", "price", "power_cons"]
 
 
 def encode_normalized(readings: DataFrame) -> DataFrame:
@@ -61,6 +63,7 @@ def decode_normalized(messages: DataFrame) -> DataFrame:
     passthrough = [c for c in messages.columns if c not in decoded]
     return (
         messages.withColumn("_v", parse_object(F.col("value")))
+        .select(*passthrough, "_v", *extract_keys(F.col("_v"), KEYS))
         .withColumn("reason", reason)
         .select(*passthrough, "reason", *[F.when(ok, e).alias(k) for k, e in decoded.items()])
     )
@@ -79,9 +82,7 @@ def decode_power(messages: DataFrame) -> DataFrame:
     payload is not an object, otherwise ``missing_field``.
     """
     v = F.col("_v")
-    has_id = F.coalesce(F.try_variant_get(v, "$.sensor_id", "variant").isNotNull()
-                        & ~F.is_variant_null(F.try_variant_get(v, "$.sensor_id", "variant")),
-                        F.lit(False))
+    has_id = F.coalesce(~F.col("_t_sensor_id").isin("VOID"), F.lit(False))
     reason = (F.when(v.isNull(), F.lit(BAD_JSON))
               .when(~(is_integer(v, "timestamp") & has_id), F.lit(MISSING_FIELD)))
     ok = F.col("reason").isNull()
@@ -101,14 +102,22 @@ def decode_power(messages: DataFrame) -> DataFrame:
     passthrough = [c for c in messages.columns if c not in decoded]
     return (
         messages.withColumn("_v", parse_object(F.col("value")))
+        .select(*passthrough, "_v", *extract_keys(F.col("_v"), KEYS))
         .withColumn("reason", reason)
         .select(*passthrough, "reason", *[F.when(ok, e).alias(k) for k, e in decoded.items()])
     )
 
 
 def decode_normalized_messages(messages: DataFrame) -> DataFrame:
-    return decode_normalized(one_per_seq(messages))
+    """Decode, then keep one row per ``seq``.
+
+    Decoding before the deduplicating aggregate keeps later filters on
+    ``reason`` above the aggregate, so the optimizer cannot copy the decoding
+    expressions into a pushed-down filter and parse each payload twice.
+    """
+    return one_per_seq(decode_normalized(messages))
 
 
 def decode_power_messages(messages: DataFrame) -> DataFrame:
-    return decode_power(one_per_seq(messages))
+    """Decode, then keep one row per ``seq`` (see ``decode_normalized_messages``)."""
+    return one_per_seq(decode_power(messages))
