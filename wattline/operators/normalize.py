@@ -88,7 +88,12 @@ def classify(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     and carry nulls in every reading and catalog column. Extra input columns
     (``publish_time``, ``key``...) pass through.
     """
-    parsed = with_parsed_fields(messages)
+    return classify_parsed(with_parsed_fields(messages), catalog)
+
+
+def classify_parsed(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``classify`` for rows that already carry the parsed fields of ``with_parsed_fields``."""
+    messages = parsed.drop("n_fields", *READING_COLUMNS)
     enriched = enrich_sensors(parsed, catalog, how="left")
     reason = (
         F.when(F.col("n_fields") < 4, F.lit(TOO_FEW_FIELDS))
@@ -106,8 +111,13 @@ def classify(messages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def normalize(messages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Deduplicate by ``seq``, then classify every message."""
-    return classify(one_per_seq(messages), catalog)
+    """Classify every message once: parse, deduplicate by ``seq``, enrich.
+
+    Parsing comes before the deduplicating aggregate. When a caller does not
+    use the payload text, Catalyst prunes it from that aggregate, so the
+    shuffle carries only fixed-width typed columns.
+    """
+    return classify_parsed(one_per_seq(with_parsed_fields(messages)), catalog)
 
 
 def accepted_readings(messages: DataFrame, catalog: DataFrame) -> DataFrame:
