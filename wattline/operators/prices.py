@@ -147,3 +147,30 @@ def price_daily_stats(ticks: DataFrame) -> DataFrame:
             "min_price", "max_price", "avg_price", "twa_price",
         )
     )
+
+
+def hourly_price_profile(ticks: DataFrame) -> DataFrame:
+    """Time-weighted mean, minimum and maximum price in force for each UTC hour of day.
+
+    Covers the seconds from the first counting tick to the end of the last
+    tick's day, as ``price_daily_stats`` does. Intervals are cut at hour edges,
+    so each piece is one (interval, hour) pair and the fan-out is bounded by the
+    covered hours plus the intervals.
+    """
+    iv = price_intervals_s(ticks)
+    end = F.coalesce(F.col("hi"), (F.floor(F.col("lo") / SECONDS_PER_DAY) + 1) * SECONDS_PER_DAY)
+    pieces = (
+        iv.select("lo", "price", end.alias("end"))
+        .select("lo", "end", "price",
+                F.explode(F.sequence(F.floor(F.col("lo") / 3600), F.floor((F.col("end") - 1) / 3600))).alias("h"))
+        .select(
+            "price", F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hour_of_day"),
+            (F.least(F.col("end"), (F.col("h") + 1) * 3600) - F.greatest(F.col("lo"), F.col("h") * 3600)).alias("secs"),
+        )
+    )
+    return pieces.groupBy("hour_of_day").agg(
+        F.sum("secs").alias("seconds"),
+        (F.sum(F.col("price") * F.col("secs")) / F.sum("secs")).alias("twa_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )

@@ -373,3 +373,16 @@ def archive_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_history_cost(spark: SparkSession, base_dir: str, sample_seconds: int = 60) -> DataFrame:
     return arc.history_cost(T.archive_lines(spark, base_dir), T.price_ticks(spark, base_dir), sample_seconds)
+
+
+# ---- additional reports ------------------------------------------------------
+
+def hourly_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When is electricity cheap: time-weighted price in force per UTC hour of day."""
+    return prices.hourly_price_profile(T.price_ticks(spark, base_dir))
+
+
+def meter_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived minutely energy against live per-second energy, per sensor and UTC day."""
+    archive_daily = arc.history_cost(T.archive_lines(spark, base_dir), T.price_ticks(spark, base_dir))
+    return arc.meter_drift(archive_daily, rollups.sensor_daily_energy(_kept(spark, base_dir)))

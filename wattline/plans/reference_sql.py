@@ -443,6 +443,17 @@ SELECT a.room, a.day, a.writes, k.kept, a.all_cost, k.kept_cost, a.all_cost - k.
 FROM a JOIN k ON a.room IS NOT DISTINCT FROM k.room AND a.day = k.day
 """
 
+HOURLY_PRICE_PROFILE_SQL = f"""
+WITH {_TICKS}, {_INTERVALS},
+e AS (SELECT lo, coalesce(hi, (lo // 86400 + 1) * 86400) AS en, price FROM iv),
+hours AS (SELECT range AS h FROM range((SELECT min(lo) // 3600 FROM e), (SELECT max(en) // 3600 + 1 FROM e))),
+p AS (SELECT h, price, least(en, (h + 1) * 3600) - greatest(lo, h * 3600) AS secs
+      FROM hours JOIN e ON lo < (h + 1) * 3600 AND en > h * 3600)
+SELECT CAST(h % 24 AS INTEGER) AS hour_of_day, sum(secs) AS seconds, sum(price * secs) / sum(secs) AS twa_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM p WHERE secs > 0 GROUP BY 1
+"""
+
 APPROX_POWER_QUANTILES_SQL = None  # approximate by design; checked by rank tolerance instead
 
 REFERENCE_SQL = {
