@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.points import KEPT_COLUMNS
 from ..plans.queries import NORMALIZE_COLUMNS, POINT_COLUMNS, POWER_RECORD_COLUMNS
-from ..plans.store import read_store
+from ..plans.store import compact, read_store
 from ..session import run_folder
 from ..sources import tables as T
 from ..sources.topics import read_topic_stream
@@ -53,6 +53,7 @@ def stream_end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_topic_stream(spark, base_dir, "raw_readings")
     ticks = read_topic_stream(spark, base_dir, "price_ticks")
     jobs.end_to_end_stream(spark, raw, ticks, T.sensor_catalog(spark, base_dir), run).awaitTermination()
+    compact(spark, run.out("points"))
     return read_store(spark, run.out("points")).select(*POINT_COLUMNS)
 
 
