@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .numbers import is_finite
 
 BAD_JSON = "bad_json"
 MISSING_FIELD = "missing_field"

@@ -13,12 +13,12 @@ from ..functions.json_codec import (
     get_double,
     get_long,
     get_text,
-    is_finite,
     is_integer,
     is_number,
     is_string,
     parse_object,
 )
+from ..functions.numbers import is_finite
 from ..schemas import NORMALIZED_FIELDS, POWER_FIELDS
 from .messages import one_per_seq
 

@@ -93,7 +93,6 @@ def classify(messages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def classify_parsed(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """``classify`` for rows that already carry the parsed fields of ``with_parsed_fields``."""
-    messages = parsed.drop("n_fields", *READING_COLUMNS)
     enriched = enrich_sensors(parsed, catalog, how="left")
     reason = (
         F.when(F.col("n_fields") < 4, F.lit(TOO_FEW_FIELDS))
@@ -106,7 +105,7 @@ def classify_parsed(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
     nulled = [F.when(accepted, F.col(c)).alias(c)
               for c in (*READING_COLUMNS, *CATALOG_COLUMNS, "home_id")]
-    passthrough = [c for c in messages.columns if c not in READING_COLUMNS]
+    passthrough = [c for c in parsed.columns if c not in (*READING_COLUMNS, "n_fields")]
     return out.select(*passthrough, "status", "reason", *nulled)
 
 

@@ -10,9 +10,7 @@ a DataFrame. Calling the job functions in ``jobs`` directly with a fixed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators.points import KEPT_COLUMNS
 from ..plans.queries import NORMALIZE_COLUMNS, POINT_COLUMNS, POWER_RECORD_COLUMNS
 from ..plans.store import compact, read_store
 from ..session import run_folder
