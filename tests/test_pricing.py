@@ -93,3 +93,23 @@ def test_event_and_live_prices_match_brute_force(spark, seed):
     live = {r.seq: (r.price, r.tick_seq) for r in with_live_price(acc, tk, bucket_s=50).collect()}
     assert batch == _brute(tick_rows, readings, live=False)
     assert live == _brute(tick_rows, readings, live=True)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_pruned_ticks_give_the_same_live_prices(spark, seed):
+    from wattline.operators.live_price import ticks_for_batch
+
+    rng = random.Random(seed)
+    tick_rows, readings = _random_case(rng, 80, 200)
+    readings = [(s, t + 300, p + 300) for s, t, p in readings]  # the batch starts after many ticks
+    from fixtures import ts
+    from wattline.schemas import ENVELOPE
+    env = spark.createDataFrame(
+        [(seq, None, f"{BASE + t},0,230,1", ts(pub), ts(pub)) for seq, t, pub in readings], ENVELOPE)
+    acc = N.accepted_readings(env, catalog(spark))
+    tk = ticks(spark, tick_rows)
+    pruned = ticks_for_batch(tk, acc)
+    assert pruned.count() < tk.count()
+    full = {r.seq: (r.price, r.tick_seq) for r in with_live_price(acc, tk, bucket_s=50).collect()}
+    part = {r.seq: (r.price, r.tick_seq) for r in with_live_price(acc, pruned, bucket_s=50).collect()}
+    assert part == full == _brute(tick_rows, readings, live=True)

@@ -1,4 +1,4 @@
-"""Explicit schemas. Nothing in the pipeline is inferred."""
+"""Explicit schemas. Nothing in wattline is inferred."""
 
 from pyspark.sql import types as T
 
