@@ -102,3 +102,24 @@ def test_merge_points_in_place_and_idempotent(spark, odd, tmp_path):
 def test_dedupe_raw_has_no_repeats(spark, odd):
     out = M.dedupe_raw(T.raw_readings(spark, odd))
     assert out.count() == out.select("seq").distinct().count() == out.select("value").distinct().count()
+
+
+def test_reprice_corrections_rewrite_live_priced_store(spark, odd, tmp_path):
+    from wattline.operators import power as P
+    from wattline.operators.live_price import with_live_price
+    from wattline.operators.normalize import accepted_readings
+    from wattline.operators.points import upsert_points
+    from wattline.plans.readings import as_points
+
+    acc = accepted_readings(T.raw_readings(spark, odd), T.sensor_catalog(spark, odd))
+    ticks = T.price_ticks(spark, odd)
+    store = str(tmp_path / "store")
+    live_points = upsert_points(as_points(P.with_power(with_live_price(acc, ticks))))
+    J.run_merge_points(spark, store, live_points)
+    corrections = Q.reprice_corrections(spark, odd)
+    assert corrections.count() > 0
+    J.run_reprice_corrections(spark, corrections, acc, store)
+    cols = ["measurement", "time_ms", "sensor_id", "sensor_name", "room", "V", "I", "Pkw", "power_cons", "seq"]
+    got = sorted((tuple(r) for r in read_store(spark, store).select(*cols).collect()), key=repr)
+    want = sorted((tuple(r) for r in Q.end_to_end_job(spark, odd).select(*cols).collect()), key=repr)
+    assert got == want

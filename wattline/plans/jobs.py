@@ -17,7 +17,7 @@ from ..operators import codec, power
 from ..operators.normalize import ACCEPTED, REJECTED, normalize
 from ..operators.points import line_protocol, upsert_points
 from .readings import as_points, end_to_end_points
-from .store import merge_into_store, with_date
+from .store import merge_into_store, read_store, with_date
 
 REJECT_COLUMNS = ["seq", "reason", "value", "publish_time"]
 LINES_PER_FILE = 1000
@@ -109,10 +109,17 @@ def run_merge_points(spark: SparkSession, store_path: str, incoming: DataFrame)
 
 def run_reprice_corrections(spark: SparkSession, corrections: DataFrame, accepted: DataFrame,
                             store_path: str) -> DataFrame:
-    """Rewrite corrected points: the corrected readings, priced at the event-time price, replace stored ones."""
+    """Rewrite stored points whose reading was priced live, at the event-time price.
+
+    Only points whose stored write is the corrected reading itself (same sensor,
+    second and ``seq``) are rewritten; a corrected reading that a later write
+    superseded changes nothing.
+    """
     fixed = accepted.join(corrections.select("seq", F.col("batch_price").alias("price")), "seq")
     pts = as_points(power.with_power(fixed))
-    return merge_into_store(spark, store_path, pts, rule="incoming")
+    stored = read_store(spark, store_path).select("sensor_id", "time_ms", "seq")
+    current = pts.join(stored, ["sensor_id", "time_ms", "seq"], "left_semi")
+    return merge_into_store(spark, store_path, current, rule="incoming")
 
 
 __all__ = [
