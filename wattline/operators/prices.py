@@ -41,27 +41,43 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def counting_ticks(ticks: DataFrame) -> DataFrame:
-    """One tick per second: the highest ``seq`` among that second's valid ticks."""
+    """One tick per second: the highest ``seq`` among that second's valid ticks.
+
+    Redelivered copies share their ``seq`` and payload, so picking the highest
+    ``seq`` per second also drops them; no separate per-seq pass is needed.
+    The rows are hash-partitioned once by day bucket, which serves both this
+    aggregate and the ordered scan that turns ticks into intervals.
+    """
+    price = parse_double(strip_whitespace(F.col("value")))
+    valid = ticks.select("seq", price.alias("price"), F.unix_seconds("event_time").alias("tick_s")).where(
+        F.col("price").isNotNull()
+    )
     best = F.max_by(F.struct("price", "seq"), F.col("seq"))
     return (
-        valid_ticks(ticks).groupBy("tick_s").agg(best.alias("t"))
-        .select("tick_s", "t.price", "t.seq")
+        valid.withColumn("_b", F.floor(F.col("tick_s") / SECONDS_PER_DAY))
+        .repartition("_b")
+        .groupBy("_b", "tick_s").agg(best.alias("t"))
+        .select("tick_s", "t.price", "t.seq", "_b")
     )
 
 
 def intervals_from_points(points: DataFrame, time_col: str, bucket_s: int) -> DataFrame:
     """Half-open validity intervals ``[lo, hi)`` of time-distinct points; ``hi`` null for the last.
 
-    ``bucket_s`` only sizes the ordered scan's segments (see ``scans``).
+    ``bucket_s`` only sizes the ordered scan's segments (see ``scans``); a
+    ``_b`` column already holding those segments is reused.
     """
-    keyed = points.withColumn("_b", F.floor(F.col(time_col) / bucket_s))
+    keyed = points if "_b" in points.columns else points.withColumn("_b", F.floor(F.col(time_col) / bucket_s))
     nxt = with_next(keyed, [], "_b", [time_col], [time_col], prefix="_next_")
     return nxt.withColumnRenamed(time_col, "lo").withColumnRenamed(f"_next_{time_col}", "hi").drop("_b")
 
 
 def price_intervals_s(ticks: DataFrame, bucket_s: int = SECONDS_PER_DAY) -> DataFrame:
     """Intervals in epoch seconds: ``lo, hi, price, seq``."""
-    return intervals_from_points(counting_ticks(ticks), "tick_s", bucket_s).select("lo", "hi", "price", "seq")
+    ticks_per_second = counting_ticks(ticks)
+    if bucket_s != SECONDS_PER_DAY:
+        ticks_per_second = ticks_per_second.drop("_b")
+    return intervals_from_points(ticks_per_second, "tick_s", bucket_s).select("lo", "hi", "price", "seq")
 
 
 def price_intervals(ticks: DataFrame) -> DataFrame:
@@ -78,7 +94,7 @@ def latest_price(ticks: DataFrame) -> DataFrame:
     """The counting tick with the greatest time; no row when there is no valid tick."""
     last = F.max_by(F.struct("price", "tick_s", "seq"), F.col("tick_s"))
     return (
-        counting_ticks(ticks).agg(last.alias("t"))
+        counting_ticks(ticks).drop("_b").agg(last.alias("t"))
         .where(F.col("t").isNotNull())
         .select("t.price", F.timestamp_seconds("t.tick_s").alias("tick_time"), "t.seq")
     )
