@@ -123,3 +123,20 @@ def test_reprice_corrections_rewrite_live_priced_store(spark, odd, tmp_path):
     got = sorted((tuple(r) for r in read_store(spark, store).select(*cols).collect()), key=repr)
     want = sorted((tuple(r) for r in Q.end_to_end_job(spark, odd).select(*cols).collect()), key=repr)
     assert got == want
+
+
+def test_partition_by_sensor_groups_and_orders(spark, odd):
+    df = Q.partition_by_sensor(spark, odd, partitions=5)
+    rows = df.withColumn("part", F.spark_partition_id()).select("part", "sensor_id", "timestamp", "seq").collect()
+    assert len(rows) == Q.pricing_job(spark, odd).count()
+    parts_of = {}
+    for r in rows:
+        parts_of.setdefault(r.sensor_id, set()).add(r.part)
+    assert all(len(p) == 1 for p in parts_of.values())
+    assert max(r.part for r in rows) < 5
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r.part, []).append((r.sensor_id, r.timestamp, r.seq))
+    for seq_rows in by_part.values():
+        keyed = [(s or "", t, q) for s, t, q in seq_rows]
+        assert keyed == sorted(keyed)
