@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,9 @@ RECOMMENDED_CONF = {
     # Let adaptive execution size shuffle partitions from a generous start.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Python tasks import wattline from where the application has it; a cluster
+    # whose machines lack that path needs the package installed or in --py-files.
+    "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
 }
 
 
