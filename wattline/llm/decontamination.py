@@ -10,7 +10,7 @@ cursor, so every step is one array operation.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm import texts as T
-from wattline.llm.storage import stored
+from wattline.llm.storage import stored, widened
 
 _BITS = 20
 _STRETCH = 512
@@ -135,16 +135,16 @@ def _search(items: pa.Table, window: int) -> Callable:
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, keep: Sequence[str], window: int = 10, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """Mark the words of ``docs`` that lie in a passage of ``benchmark``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII,
     compared without regard to ASCII case. A passage is ``window`` consecutive
     words of one item; an item with fewer words is one passage. Returns one row
-    per input row: ``doc_id``, ``text``, ``n_words``, ``hit_words`` (positions
-    of the words inside a passage) and ``items`` (sorted ids, as text, of the
-    items found).
+    per input row: ``doc`` (the ``keep`` columns), ``n_words``, ``hit_words``
+    (positions of the words inside a passage) and ``items`` (sorted ids, as text,
+    of the items found).
 
     The test strings go to every task, so the benchmark is taken in blocks of at
     most ``block_bytes`` of text (or one longer item), and the corpus is searched
@@ -155,14 +155,16 @@ def find_benchmark_passages(
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter(F.length("text") > 0)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size * 2 // block_bytes + 1 if size > block_bytes else 1
-    out = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(0).cast("long").alias("n_words"),
+    rows = docs.select(F.struct(*keep).alias("doc"), "text")
+    schema = widened(rows, "n_words long, hit_words array<int>, items array<string>")
+    out = rows.select(
+        "*", F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"),
     )
     for k in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        out = out.mapInArrow(_search(part, window), "doc_id long, text string, n_words long, hit_words array<int>, items array<string>")
+        out = out.mapInArrow(_search(part, window), schema)
         if k + 1 < blocks:
             out = stored(out, "decontamination")
     named = F.filter("items", lambda x: x.isNotNull())
-    return out.withColumn("items", F.array_sort(F.array_distinct(named)))
+    return out.select("doc", "n_words", "hit_words", F.array_sort(F.array_distinct(named)).alias("items"))

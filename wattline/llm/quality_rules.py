@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,3 +153,33 @@ def judge_quality(
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                 "n_removed_words", F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"))
     )
+
+
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in T.blocks(batches):
+        removed = block.rows.column("removed_lines")
+        count = pc.fill_null(pc.list_value_length(removed), 0).to_numpy(zero_copy_only=False)
+        text = block.rows.column("text")
+        if count.any():
+            lines = T.words(block, T.LINE)
+            normal, _ = _normal_lines(block, lines)
+            gone = removed.flatten().to_numpy().view(np.uint64) ^ T.mix(np.repeat(np.arange(len(count)), count).astype(np.uint64))
+            left = ~np.isin(normal ^ T.mix(lines.doc.astype(np.uint64)), gone)
+            text = pc.if_else(pa.array(count > 0), T.joined(block, lines, left, 0x0A), text)
+        yield pa.RecordBatch.from_arrays([block.rows.column("others"), text, removed], names=["others", "text", "removed_lines"])
+
+
+def apply_quality_rules(docs: DataFrame, **rules: object) -> DataFrame:
+    """``docs`` without the documents that ``judge_quality`` rejects and without lines above the limit.
+
+    All columns stay. Texts that lose a line also lose their blank lines; other
+    texts stay as they are. Rows without a ``doc_id`` are kept as they are.
+    """
+    verdicts = judge_quality(docs, **rules).filter("doc_id is not null").dropDuplicates(["doc_id"])
+    names = docs.columns
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names if c != "text")).alias("others"), "text",
+                         F.col("doc_id").cast("long").alias("doc_id"))
+    judged = packed.join(verdicts.select("doc_id", "kept", "removed_lines"), "doc_id", "left")
+    left = judged.filter(F.coalesce("kept", F.lit(True))).select("others", "text", "removed_lines")
+    out = left.mapInArrow(_without_lines, left.schema)
+    return out.select(*(F.col("text") if c == "text" else F.col(f"others.`{c}`").alias(c) for c in names))

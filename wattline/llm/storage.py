@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from wattline.session import run_folder
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = run_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def widened(df: DataFrame, more: str) -> StructType:
+    """Schema of ``df`` with the columns of the DDL string ``more`` after its own."""
+    return StructType(df.schema.fields + StructType.fromDDL(more).fields)
