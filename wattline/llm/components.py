@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared folder. Nodes are never collected; a node with very many edges is
     pre-aggregated before its shuffle.
     """
-    both = stored(edges.union(edges.select("b", "a")).filter("a != b").distinct(), "edges")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(edges.filter("a != b").select(ways.alias("edge")).select("edge.*").distinct(), "edges")
     labels = stored(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("label")), "labels")
     while True:
         near = (

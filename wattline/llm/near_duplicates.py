@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wattline.llm import texts as T
 from wattline.llm.components import connected_components
 from wattline.llm.storage import stored
+from wattline.operators.joins import lookup_side
 
 _SKETCH = "doc_id long, node long, n_grams int, grams binary, prefixes array<long>"
 _UNIT = 1 << 20
@@ -148,8 +149,9 @@ def near_duplicate_classes(
         "texts",
     )
     members = texts.select("node", F.explode("prefixes").alias("prefix"))
-    tries = members.groupBy("prefix").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    candidates = members.join(tries, "prefix").select(F.col("node").alias("a"), "b")
+    shared = members.groupBy("prefix").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = stored(shared.select("prefix", "b"), "prefixes")
+    candidates = members.join(lookup_side(shared), "prefix").select(F.col("node").alias("a"), "b")
     families = connected_components(candidates).join(texts.select("node", "doc_id", "copies", "n_grams"), "node")
     families = stored(families, "families")
 
@@ -166,8 +168,9 @@ def near_duplicate_classes(
                 F.when(small, -1).otherwise(F.least("side", "other")).alias("low"),
                 F.greatest("side", "other").alias("high"))
     )
-    grams = sketches.select("node", "doc_id", "grams").join(
-        families.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
+    # Most texts resemble no other, so their n-grams stay where they are while the families are few enough to send.
+    first = lookup_side(families.select("node", F.col("doc_id").alias("first_id")))
+    grams = sketches.select("node", "doc_id", "grams").join(first, "node").filter("doc_id <=> first_id").dropDuplicates(["node"])
     linked = stored(
         placed.join(grams.select("node", "grams"), "node")
         .groupBy("unit", "low", "high").applyInArrow(_compare(threshold), "a long, b long, links long"),
