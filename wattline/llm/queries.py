@@ -84,8 +84,7 @@ def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from three of four folds of the labels."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    known = labels.filter(_fold(4) != 2).select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"), F.col("toxic"))
+    model = train_toxicity(docs, labels.filter(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label")))
     return score_toxicity(docs, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 

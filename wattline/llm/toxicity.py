@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm import texts as T
@@ -76,23 +76,24 @@ def _train(alpha: float, beta: float, l1: float, l2: float, passes: int) -> Call
 
 
 def train_toxicity(
-    docs: DataFrame, label: Column, max_examples: int = 16_000, passes: int = 4,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 16_000, passes: int = 4,
     alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 0.0,
 ) -> pa.Table:
-    """Fit the model on the rows of ``docs`` whose ``label`` is 0 or 1.
+    """Fit the model on the texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
-    At most about ``max_examples`` labelled rows are used, chosen by a hash of
-    their text; FTRL takes them one after another, in one task. Returns the
-    weights other than zero as ``bucket`` and ``weight``; bucket -1 is the bias.
-    Null texts count as empty.
+    About ``max_examples`` labels are used at most, chosen by a hash of their id.
+    That bounds what is sent to the scan of the texts, so these are not shuffled.
+    FTRL takes the examples one after another, in one task. Returns the weights
+    other than zero as ``bucket`` and ``weight``; bucket -1 is the bias. Null texts
+    count as empty; labels without a document are ignored.
     """
-    rows = docs.select(label.cast("int").alias("label"), "text").filter("label in (0, 1)")
-    total = rows.count()
-    order = F.xxhash64("text", "label")
-    share = min(1.0, max_examples / max(total, 1))
-    sample = rows.withColumn("order", order).filter(F.pmod("order", F.lit(1 << 30)) < int(share * (1 << 30)))
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).filter("doc_id is not null and label in (0, 1)")
+    share = min(1.0, max_examples / max(known.count(), 1))
+    order = F.xxhash64("doc_id", F.lit("examples"))
+    sample = known.withColumn("order", order).filter(F.pmod("order", F.lit(1 << 30)) < int(share * (1 << 30)))
     return (
-        sample.mapInArrow(_examples, "label int, order long, features binary")
+        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "order", "text")
+        .mapInArrow(_examples, "label int, order long, features binary")
         .withColumn("model", F.lit(0))
         .groupBy("model").applyInArrow(_train(alpha, beta, l1, l2, passes), "bucket long, weight double")
         .toArrow()
