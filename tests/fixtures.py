@@ -14,17 +14,14 @@ def ts(offset_s: float) -> dt.datetime:
 
 
 def catalog(spark):
+    # A made-up flat (home 7) and cabin (home 12).
     rows = [
-        (0, "plugs", "basement", 180.0, 200.0, 1),
-        (1, "hotwater", "bathroom", 180.0, 200.0, 1),
-        (2, "furnacefan", "dining_room", 180.0, 200.0, 1),
-        (3, "plugs", "dining_room", 180.0, 200.0, 1),
-        (4, "tv", "dining_room", 180.0, 200.0, 1),
-        (5, "dryer", "kitchen", 182.0, 200.0, 1),
-        (6, "washer", "kitchen", 182.0, 200.0, 1),
-        (7, "dishwasher", "kitchen", 182.0, 200.0, 1),
-        (8, "fridge", "kitchen", 182.0, 200.0, 1),
-        (9, "oven", None, None, 200.0, 1),
+        (0, "heat_pump", "cellar", 41.25, 2.5, 7),
+        (1, "lathe", "workshop", 41.25, 2.5, 7),
+        (3, "aquarium", "study", 41.25, 2.5, 7),
+        (4, "router", "hall", 41.25, 2.5, 7),
+        (8, "kettle", "pantry", 61.5, 24.75, 12),
+        (9, "sauna", None, None, 24.75, 12),
     ]
     return spark.createDataFrame(rows, SENSOR_CATALOG)
 

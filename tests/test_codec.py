@@ -5,7 +5,7 @@ import json
 from fixtures import messages
 from wattline.operators import codec
 
-GOOD = '{"timestamp": 1700000000, "sensor_id": 3, "V": 120.5, "I": 2, "sensor_name": "plugs", "room": "x", "lat": 180, "lon": 200}'
+GOOD = '{"timestamp": 1700000000, "sensor_id": 3, "V": 120.5, "I": 2, "sensor_name": "aquarium", "room": "x", "lat": 41, "lon": 3}'
 
 
 def _decode(spark, payloads):
@@ -15,7 +15,7 @@ def _decode(spark, payloads):
 def test_normalized_reasons(spark):
     payloads = [
         GOOD,
-        GOOD.replace('"lon": 200}', '"lon": 200, "extra": [1]}'),
+        GOOD.replace('"lon": 3}', '"lon": 200, "extra": [1]}'),
         "oops",
         GOOD.replace('"V": 120.5', '"V": "120.5"'),
         GOOD.replace('"V": 120.5', '"V": NaN'),
@@ -26,7 +26,7 @@ def test_normalized_reasons(spark):
         GOOD.replace('"V": 120.5', '"v": 120.5'),
         GOOD.replace('"V": 120.5', '"V": null'),
         GOOD.replace('"timestamp": 1700000000', '"timestamp": 1700000000.5'),
-        GOOD.replace('"lat": 180', '"lat": "north"'),
+        GOOD.replace('"lat": 41', '"lat": "north"'),
         GOOD.replace('"V": 120.5', '"V": 1e999'),
     ]
     got = _decode(spark, payloads)
@@ -38,7 +38,7 @@ def test_normalized_reasons(spark):
 
 def test_normalized_coercions(spark):
     r = _decode(spark, [GOOD])[1]
-    assert (r.timestamp, r.sensor_id, r.V, r.I, r.lat, r.lon) == (1700000000, "3", 120.5, 2.0, 180.0, 200.0)
+    assert (r.timestamp, r.sensor_id, r.V, r.I, r.lat, r.lon) == (1700000000, "3", 120.5, 2.0, 41.0, 3.0)
 
 
 def test_power_reasons_and_values(spark):
@@ -63,3 +63,8 @@ def test_encode_round_trips(spark):
                            "CAST(NULL AS TIMESTAMP) AS event_time", "CAST(NULL AS TIMESTAMP) AS publish_time"))
     assert sorted(tuple(r) for r in again.drop("publish_time", "key", "event_time", "value").collect()) == \
         sorted(tuple(r) for r in decoded.drop("publish_time", "key", "event_time", "value").collect())
+
+
+def test_only_one_whole_object_is_accepted(spark):
+    payloads = ["\n " + GOOD + " \r\n", GOOD + " trailing", GOOD + GOOD, GOOD + "," + GOOD, GOOD + ",0", GOOD + "],[0", "[" + GOOD + "]", "7"]
+    assert [r.reason for _, r in sorted(_decode(spark, payloads).items())] == [None, *["bad_json"] * 7]

@@ -24,6 +24,8 @@ CASES = [
     ("1700000000,8,１２０,3", "bad_number"),  # full-width digits
     ("1700000000,8,1e400,3", "bad_number"),
     ("99999999999999999999,8,120,3", "bad_number"),
+    ("1700000000,8,120,3\r", "bad_number"),  # only spaces are removed
+    ("1700000000,8,120,3\n", "bad_number"),
     ("1700000000,10,120,3", "unknown_sensor"),
     ("1700000000,+4,.5,5.,x" + "é" * 3000, None),  # long non-ASCII trailing junk is ignored
     ("1700000000,-0,0,0", None),  # -0 is sensor 0
@@ -39,8 +41,8 @@ def test_reasons_follow_first_failing_rule(spark):
 def test_typed_values_and_catalog_copy(spark):
     out = {r.seq: r for r in N.normalize(messages(spark, [p for p, _ in CASES]), catalog(spark)).collect()}
     r = out[3]
-    assert (r.timestamp, r.sensor_id, r.V, r.I, r.sensor_name, r.room) == (1700000000, 3, 120.0, -3.0, "plugs", "dining_room")
-    r = out[20]
+    assert (r.timestamp, r.sensor_id, r.V, r.I, r.sensor_name, r.room) == (1700000000, 3, 120.0, -3.0, "aquarium", "study")
+    r = out[22]
     assert (r.sensor_id, r.V, r.I) == (4, 0.5, 5.0)
     rejected = out[4]
     assert rejected.timestamp is None and rejected.sensor_name is None and rejected.value == "1700000000,8,120"
@@ -48,7 +50,7 @@ def test_typed_values_and_catalog_copy(spark):
 
 def test_catalog_nulls_are_kept(spark):
     out = N.normalize(messages(spark, ["1700000000,9,230,1"]), catalog(spark)).collect()[0]
-    assert out.status == "accepted" and out.room is None and out.lat is None and out.lon == 200.0
+    assert out.status == "accepted" and out.room is None and out.lat is None and out.lon == 24.75
 
 
 def test_one_outcome_per_message_with_redeliveries(spark):

@@ -23,9 +23,14 @@ _NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT",
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of a payload that is a JSON object, else null."""
+    """VARIANT of a payload that is one JSON object and nothing else, else null.
+
+    The parser stops after the first value and ignores what follows. Counted as
+    an array that ends in 0, only a payload without further text has two elements.
+    """
     v = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{") & v.isNotNull(), v)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(text.rlike(r"^\s*\{") & alone & v.isNotNull(), v)
 
 
 def extract_keys(v: Column, keys: Sequence[str]) -> list[Column]:

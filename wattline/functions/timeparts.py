@@ -13,16 +13,16 @@ SECONDS_PER_DAY = 86400
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """UTC calendar date of an epoch-seconds column."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-seconds column; null if the calendar does not reach so far."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).try_cast("int"))
 
 
 def utc_day_of_ms(epoch_ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(epoch_ms / (SECONDS_PER_DAY * 1000)).cast("int"))
+    return F.date_from_unix_date(F.floor(epoch_ms / (SECONDS_PER_DAY * 1000)).try_cast("int"))
 
 
 def utc_day_of_timestamp(ts: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (SECONDS_PER_DAY * 1_000_000)).try_cast("int"))
 
 
 def epoch_ms(ts: Column) -> Column:

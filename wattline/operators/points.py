@@ -26,10 +26,9 @@ def upsert_points(points: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     Idempotent: applying it to its own output changes nothing.
     """
     extra = list(extra)
-    last = F.max_by(F.struct(*POINT_FIELDS, "seq", *extra), F.col("seq"))
-    return points.groupBy(*POINT_KEY).agg(last.alias("_w")).select(
-        *POINT_KEY, *[F.col(f"_w.{c}").alias(c) for c in (*POINT_FIELDS, "seq", *extra)]
-    ).select(*KEPT_COLUMNS, *extra)
+    # One aggregate per field keeps the buffer flat, so Spark hashes instead of sorting.
+    last = [F.max_by(c, "seq").alias(c) for c in (*POINT_FIELDS, *extra)]
+    return points.groupBy(*POINT_KEY).agg(*last, F.max("seq").alias("seq")).select(*KEPT_COLUMNS, *extra)
 
 
 def select_series(points: DataFrame, lo_ms: int, hi_ms: int, sensor_ids: Iterable[str]) -> DataFrame:

@@ -69,7 +69,7 @@ def to_points(records: DataFrame) -> DataFrame:
     """
     return records.select(
         F.lit(MEASUREMENT).alias("measurement"),
-        (F.col("timestamp") * 1000).alias("time_ms"),
+        F.try_multiply("timestamp", F.lit(1000)).alias("time_ms"),
         *[F.col(c).cast("string").alias(c) for c in POINT_TAGS],
         *[F.col(c).cast("double").alias(c) for c in POINT_FIELDS],
         "seq",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.timeparts import SECONDS_PER_DAY, utc_day, utc_day_of_timestamp
 from .scans import with_previous
 
-LOWER_SNAKE = r"^[a-z_]+$"
+LOWER_SNAKE = r"^[a-z_]+\z"
 
 
 def reject_summary(outcomes: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def sensor_completeness(readings: DataFrame) -> DataFrame:
 
 
 def late_readings(readings: DataFrame, max_lag_ms: int = 300_000) -> DataFrame:
-    lag = F.unix_millis("publish_time") - F.col("timestamp") * 1000
+    lag = F.unix_millis("publish_time") - F.try_multiply("timestamp", F.lit(1000))
     return readings.select("seq", "sensor_id", "timestamp", "publish_time", lag.alias("lag_ms")).where(
         F.col("lag_ms") > max_lag_ms
     )
