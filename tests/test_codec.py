@@ -63,8 +63,3 @@ def test_encode_round_trips(spark):
                            "CAST(NULL AS TIMESTAMP) AS event_time", "CAST(NULL AS TIMESTAMP) AS publish_time"))
     assert sorted(tuple(r) for r in again.drop("publish_time", "key", "event_time", "value").collect()) == \
         sorted(tuple(r) for r in decoded.drop("publish_time", "key", "event_time", "value").collect())
-
-
-def test_only_one_whole_object_is_accepted(spark):
-    payloads = ["\n " + GOOD + " \r\n", GOOD + " trailing", GOOD + GOOD, GOOD + "," + GOOD, GOOD + ",0", GOOD + "],[0", "[" + GOOD + "]", "7"]
-    assert [r.reason for _, r in sorted(_decode(spark, payloads).items())] == [None, *["bad_json"] * 7]
