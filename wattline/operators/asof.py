@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .caching import cached
+
 # Intervals, not ticks, bound the broadcast: at most one per distinct second.
 MAX_BROADCAST_INTERVALS = 5_000_000
 
@@ -42,12 +43,12 @@ def asof_join(left: DataFrame, time: Column, intervals: DataFrame, payload: Sequ
     ``payload`` columns, which are added to ``left`` as ``prefix + name`` and
     are null when no interval holds the row. The row count of ``left`` is kept.
     """
-    iv = bucketed_intervals(intervals, width).select(
+    iv = cached(bucketed_intervals(intervals, width).select(
         F.col("_bucket").alias("_iv_bucket"),
         F.col("lo").alias("_iv_lo"),
         F.col("hi").alias("_iv_hi"),
         *[F.col(c).alias(f"_iv_{c}") for c in payload],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     # One small job sizes the interval side and finds its last bucket.
     count, top = iv.agg(F.count("*"), F.max("_iv_bucket")).first()
     side = F.broadcast(iv) if count <= MAX_BROADCAST_INTERVALS else iv

@@ -8,6 +8,8 @@ energy. A reading before the first price tick costs nothing (price 0.0).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +56,12 @@ def with_power(df: DataFrame, sample_seconds: int = 1) -> DataFrame:
     return df.withColumn("power_cons", sample_cost(F.col("Pkw"), F.col("price"), sample_seconds))
 
 
-def power_records(priced: DataFrame) -> DataFrame:
-    """The 11-field power record plus ``seq``; ``sensor_id`` becomes its decimal text."""
+def power_records(priced: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 11-field power record plus ``seq`` and ``keep``; ``sensor_id`` becomes its decimal text."""
     return with_power(priced).select(
         "seq",
         *[F.col(c).cast("string").alias(c) if c == "sensor_id" else F.col(c) for c in POWER_FIELDS],
+        *keep,
     )
 
 

@@ -36,6 +36,7 @@ def stream_pricing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     norm = read_topic_stream(spark, base_dir, "norm_messages")
     ticks = read_topic_stream(spark, base_dir, "price_ticks")
     jobs.pricing_stream(spark, norm, ticks, run).awaitTermination()
+    jobs.release_records(spark, run)
     return spark.read.parquet(run.out("records")).select(*POWER_RECORD_COLUMNS)
 
 
@@ -51,6 +52,7 @@ def stream_end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_topic_stream(spark, base_dir, "raw_readings")
     ticks = read_topic_stream(spark, base_dir, "price_ticks")
     jobs.end_to_end_stream(spark, raw, ticks, T.sensor_catalog(spark, base_dir), run).awaitTermination()
+    jobs.release_points(spark, run)
     compact(spark, run.out("points"))
     return read_store(spark, run.out("points")).select(*POINT_COLUMNS)
 
