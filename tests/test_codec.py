@@ -36,6 +36,15 @@ def test_normalized_reasons(spark):
                        "bad_json", "missing_field"]
 
 
+def test_payload_must_be_one_object_and_nothing_else(spark):
+    # deliberately malformed payloads, made up for the test
+    bad = [GOOD + " trailing", GOOD + GOOD, GOOD + "," + GOOD, GOOD + ",0", GOOD + "] x", GOOD + ",0] x", "[" + GOOD + "]",
+           "", " ", "7", '"{}"', GOOD + ","]
+    good = ["\n" + GOOD, GOOD + "\r\n", "  " + GOOD + "  "]
+    got = _decode(spark, bad + good)
+    assert [got[i + 1].reason for i in range(len(bad + good))] == ["bad_json"] * len(bad) + [None] * len(good)
+
+
 def test_normalized_coercions(spark):
     r = _decode(spark, [GOOD])[1]
     assert (r.timestamp, r.sensor_id, r.V, r.I, r.lat, r.lon) == (1700000000, "3", 120.5, 2.0, 41.0, 3.0)

@@ -22,10 +22,20 @@ _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of a payload that is a JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{") & v.isNotNull(), v)
+def parse_closed(text: Column) -> Column:
+    """VARIANT ``[payload, hash of the payload]``, for ``only_object``.
+
+    Spark's parser reads one JSON value and ignores what follows it. The hash
+    behind the payload shows whether the payload was one value, read to its end.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def only_object(closed: Column, text: Column) -> Column:
+    """VARIANT of the payload if it is one JSON object and nothing else, else null."""
+    payload = F.try_variant_get(closed, "$[0]", "variant")
+    read_whole = F.try_variant_get(closed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(read_whole & text.rlike(r"^\s*\{"), payload)
 
 
 def extract_keys(v: Column, keys: Sequence[str]) -> list[Column]:

@@ -16,7 +16,8 @@ from ..functions.json_codec import (
     is_integer,
     is_number,
     is_string,
-    parse_object,
+    only_object,
+    parse_closed,
 )
 from ..functions.numbers import is_finite
 from ..schemas import NORMALIZED_FIELDS, POWER_FIELDS
@@ -62,7 +63,8 @@ def decode_normalized(messages: DataFrame) -> DataFrame:
     }
     passthrough = [c for c in messages.columns if c not in decoded]
     return (
-        messages.withColumn("_v", parse_object(F.col("value")))
+        messages.withColumn("_closed", parse_closed(F.col("value")))
+        .withColumn("_v", only_object(F.col("_closed"), F.col("value")))
         .select(*passthrough, "_v", *extract_keys(F.col("_v"), KEYS))
         .withColumn("reason", reason)
         .select(*passthrough, "reason", *[F.when(ok, e).alias(k) for k, e in decoded.items()])
@@ -101,7 +103,8 @@ def decode_power(messages: DataFrame) -> DataFrame:
     }
     passthrough = [c for c in messages.columns if c not in decoded]
     return (
-        messages.withColumn("_v", parse_object(F.col("value")))
+        messages.withColumn("_closed", parse_closed(F.col("value")))
+        .withColumn("_v", only_object(F.col("_closed"), F.col("value")))
         .select(*passthrough, "_v", *extract_keys(F.col("_v"), KEYS))
         .withColumn("reason", reason)
         .select(*passthrough, "reason", *[F.when(ok, e).alias(k) for k, e in decoded.items()])
