@@ -57,6 +57,11 @@ def with_parsed_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def active_power_w(value: Column) -> Column:
+    """Measured active power in watts, the line's eighth field; null when it is not a number."""
+    return parse_double(_field(split_fields(value), 7))
+
+
 def _all_parsed() -> Column:
     return (F.col("timestamp").isNotNull() & F.col("sensor_id").isNotNull()
             & F.col("V").isNotNull() & F.col("I").isNotNull())

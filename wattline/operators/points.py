@@ -70,12 +70,12 @@ def _number_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def line_protocol(points: DataFrame) -> DataFrame:
+def line_protocol(points: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Line-protocol text of each point with at least one non-null field.
 
     ``series`` is the measurement and the non-null tags in key order
     (room, sensor_id, sensor_name); ``line`` adds the non-null fields and the
-    time in milliseconds.
+    time in milliseconds. ``keep`` names further columns to return.
     """
     tag_parts = [
         F.when(F.col(t).isNotNull(), F.concat(F.lit(f",{t}="), _escape_tag(F.col(t))))
@@ -94,6 +94,7 @@ def line_protocol(points: DataFrame) -> DataFrame:
         "sensor_id", "time_ms",
         series.alias("series"),
         F.concat_ws(" ", series, fields, F.col("time_ms").cast("string")).alias("line"),
+        *keep,
     )
 
 

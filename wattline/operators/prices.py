@@ -8,7 +8,7 @@ never expires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_double, strip_whitespace
@@ -127,18 +127,15 @@ def late_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def price_daily_stats(ticks: DataFrame) -> DataFrame:
-    """Per UTC day from the first tick's day to the last's: tick count, range, mean, time-weighted mean.
+def daily_pieces(intervals: DataFrame) -> DataFrame:
+    """Intervals cut at UTC day edges: day number ``d``, ``price`` and seconds in force ``secs``.
 
-    The time-weighted mean covers the day's seconds from the first tick on, with
-    the price of ``price_intervals`` in force; the last price lasts to the end of
-    its day. Each interval is cut at day edges, so the work is per (interval, day).
+    The last price lasts to the end of its day.
     """
-    iv = price_intervals_s(ticks)
     day0 = F.floor(F.col("lo") / SECONDS_PER_DAY)
     last_day = F.floor((F.coalesce(F.col("hi"), (day0 + 1) * SECONDS_PER_DAY) - 1) / SECONDS_PER_DAY)
-    pieces = (
-        iv.select("lo", "hi", "price", F.explode(F.sequence(day0, last_day)).alias("d"))
+    return (
+        intervals.select("lo", "hi", "price", F.explode(F.sequence(day0, last_day)).alias("d"))
         .withColumn("end", F.coalesce(F.col("hi"), (F.col("d") + 1) * SECONDS_PER_DAY))
         .select(
             "d", "price",
@@ -146,6 +143,33 @@ def price_daily_stats(ticks: DataFrame) -> DataFrame:
              - F.greatest(F.col("lo"), F.col("d") * SECONDS_PER_DAY)).alias("secs"),
         )
     )
+
+
+def price_bands(ticks: DataFrame) -> DataFrame:
+    """Price limits of each UTC day: ``d``, ``low_to`` and ``mid_to``.
+
+    They are the smallest prices that at least a third and at least two thirds of
+    the day's priced seconds do not exceed.
+    """
+    per_price = daily_pieces(price_intervals_s(ticks)).groupBy("d", "price").agg(F.sum("secs").alias("secs"))
+    day = Window.partitionBy("d")
+    upto = per_price.select(
+        "d", "price", F.sum("secs").over(day.orderBy("price")).alias("upto"), F.sum("secs").over(day).alias("total"))
+    return upto.groupBy("d").agg(
+        F.min(F.when(F.col("upto") * 3 >= F.col("total"), F.col("price"))).alias("low_to"),
+        F.min(F.when(F.col("upto") * 3 >= F.col("total") * 2, F.col("price"))).alias("mid_to"),
+    )
+
+
+def price_daily_stats(ticks: DataFrame) -> DataFrame:
+    """Per UTC day from the first tick's day to the last's: tick count, range, mean, time-weighted mean.
+
+    The time-weighted mean covers the day's seconds from the first tick on, with
+    the price of ``price_intervals`` in force; the last price lasts to the end of
+    its day. Each interval is cut at day edges, so the work is per (interval, day).
+    """
+    iv = price_intervals_s(ticks)
+    pieces = daily_pieces(iv)
     weighted = pieces.groupBy("d").agg(
         (F.sum(F.col("price") * F.col("secs")) / F.sum("secs")).alias("twa_price")
     )

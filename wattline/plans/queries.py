@@ -12,13 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timeparts import SECONDS_PER_DAY, utc_day
 from ..operators import archive as arc
-from ..operators import codec, messages, normalize, points, power, prices, quality, rollups
+from ..operators import codec, messages, normalize, points, power, prices, quality, rollups, upkeep
 from ..operators.asof import asof_join
+from ..operators.joins import lookup_side
 from ..operators.live_price import with_live_price
 from ..operators.normalize import ACCEPTED, REJECTED, UNKNOWN_SENSOR
+from ..schemas import SERIES_KEY
 from ..sources import tables as T
-from .readings import end_to_end_points, priced_records
+from .readings import end_to_end_points, latest_reading_per_second, priced_records
 
 NORMALIZE_COLUMNS = ["seq", "status", "reason", "timestamp", "sensor_id", "V", "I",
                      "sensor_name", "room", "lat", "lon", "value"]
@@ -108,6 +111,24 @@ def room_daily_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def active_energy_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily energy and cost by measured active power beside the apparent-power figures.
+
+    Shows how far volts times amperes overstate a sensor's bill.
+    """
+    raw = T.raw_readings(spark, base_dir).withColumn("P", normalize.active_power_w(F.col("value")))
+    kept = latest_reading_per_second(raw, T.sensor_catalog(spark, base_dir), extra=("P",)).where("P is not null")
+    priced = power.with_price(kept, T.price_ticks(spark, base_dir))
+    apparent, active = power.power_kw(F.col("V"), F.col("I")), F.col("P") / 1000.0
+    return priced.groupBy("sensor_id", utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count("*").alias("samples"),
+        (F.sum(apparent) / 3600.0).alias("apparent_kwh"),
+        (F.sum(active) / 3600.0).alias("active_kwh"),
+        (F.sum(apparent * F.col("price")) / 3600.0).alias("apparent_cost"),
+        (F.sum(active * F.col("price")) / 3600.0).alias("active_cost"),
+    )
+
+
 def arrival_order_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price each reading with the last valid tick published before the reading arrived."""
     acc = _accepted(spark, base_dir)
@@ -361,6 +382,37 @@ def approx_power_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.approx_power_quantiles(_kept(spark, base_dir))
 
 
+def downsample_points_job(spark: SparkSession, base_dir: str, keep_days: int = 7, width_s: int = 60) -> DataFrame:
+    """The point store with its old days reduced to one row per series and minute; totals stay."""
+    recent_ms = upkeep.first_recent_ms(T.power_points(spark, base_dir), keep_days)
+    return upkeep.downsample_points(_kept(spark, base_dir), recent_ms, width_s).select(
+        *SERIES_KEY, "time_ms", "width_s", "samples", "V", "I", "Pkw", "energy_kwh", "power_cons")
+
+
+def retag_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored points under the catalog's current tags, so that a correction does not split a history."""
+    return upkeep.retag_points(T.power_points(spark, base_dir), T.sensor_catalog(spark, base_dir)).select(*POINT_COLUMNS)
+
+
+def tariff_period_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy and cost of each home in the cheap, middling and expensive thirds of each day's prices.
+
+    After the day of the last tick one price is in force all day, which counts as ``low``.
+    """
+    ticks = T.price_ticks(spark, base_dir)
+    homes = rollups.with_home(_kept(spark, base_dir), T.sensor_catalog(spark, base_dir))
+    seconds = homes.withColumn("timestamp", F.floor(F.col("time_ms") / 1000))
+    priced = power.with_price(seconds, ticks).withColumn("d", F.floor(F.col("timestamp") / SECONDS_PER_DAY))
+    band = (
+        F.when(F.col("tick_seq").isNull(), "none")
+        .when(F.col("low_to").isNull() | (F.col("price") <= F.col("low_to")), "low")
+        .when(F.col("price") <= F.col("mid_to"), "mid").otherwise("high")
+    )
+    return priced.join(lookup_side(prices.price_bands(ticks)), "d", "left").groupBy("home_id", band.alias("band")).agg(
+        F.count("*").alias("samples"), rollups.energy_kwh(F.col("Pkw")).alias("energy_kwh"),
+        F.sum("power_cons").alias("cost"))
+
+
 # ---- meter archives --------------------------------------------------------
 
 def scan_meter_archive(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.points import upsert_points
 from ..plans.queries import NORMALIZE_COLUMNS, POINT_COLUMNS, POWER_RECORD_COLUMNS
 from ..plans.store import compact, read_store
 from ..session import run_folder
 from ..sources import tables as T
-from ..sources.topics import read_topic_stream
+from ..sources.topics import read_topic_stream, read_written_topic
 from . import jobs
 from .tables import read_keyed
 
@@ -57,6 +58,26 @@ def stream_end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_store(spark, run.out("points")).select(*POINT_COLUMNS)
 
 
+def stream_topic_chain_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalizing, pricing and loading as three jobs that share nothing but their topics."""
+    normalizing, pricing, loading = _run(spark, "chain-normalize"), _run(spark, "chain-price"), _run(spark, "chain-load")
+    raw = read_topic_stream(spark, base_dir, "raw_readings")
+    jobs.normalize_stream(spark, raw, T.sensor_catalog(spark, base_dir), normalizing).awaitTermination()
+    norm = read_written_topic(spark, normalizing.out("norm_topic"), "norm_messages")
+    jobs.pricing_stream(spark, norm, read_topic_stream(spark, base_dir, "price_ticks"), pricing).awaitTermination()
+    jobs.release_records(spark, pricing)
+    priced = read_written_topic(spark, pricing.out("power_topic"), "power_messages")
+    jobs.load_stream(spark, priced, loading).awaitTermination()
+    return upsert_points(spark.read.parquet(loading.out("points"))).select(*POINT_COLUMNS)
+
+
+def stream_line_protocol_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Power messages as line protocol for a time-series database, written as they arrive."""
+    run = _run(spark, "stream-lines")
+    jobs.line_protocol_stream(spark, read_topic_stream(spark, base_dir, "power_messages"), run).awaitTermination()
+    return spark.read.parquet(run.out("lines")).select("seq", "sensor_id", "time_ms", "series", "line")
+
+
 def stream_latest_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, "stream-latest")
     pts = read_topic_stream(spark, base_dir, "power_points")
