@@ -499,177 +499,9 @@ secs AS (SELECT d, price, sum(least(en, (d + 1) * 86400) - greatest(lo, d * 8640
          FROM days JOIN e ON lo < (d + 1) * 86400 AND en > d * 86400 GROUP BY ALL),
 upto AS (SELECT d, price, sum(n) OVER (PARTITION BY d ORDER BY price) AS u, sum(n) OVER (PARTITION BY d) AS n FROM secs),
 bands AS (SELECT d, min(price) FILTER (3 * u >= n) AS p1, min(price) FILTER (3 * u >= 2 * n) AS p2 FROM upto GROUP BY d),
-h AS (SELECT k.*, c.home_id FROM kept k LEFT JOIN sensor_catalog c ON CAST(c.sensor_id AS VARCHAR) = k.sensor_id)
-"""
-
-CONSUMPTION_TOTALS_SQL = f"""
-WITH {_KEPT_HOME}
-SELECT CASE grouping(home_id, room, sensor_id) WHEN 0 THEN 'sensor' WHEN 1 THEN 'room'
-            WHEN 3 THEN 'home' ELSE 'all' END AS level,
-       home_id, room, sensor_id, count(*) AS samples, sum("Pkw") / 3600.0 AS energy_kwh, sum(power_cons) AS cost
-FROM kh GROUP BY ROLLUP (home_id, room, sensor_id)
-"""
-
-LATEST_BY_SENSOR_SQL = f"""
-WITH {_KEPT}
-SELECT DISTINCT ON (sensor_id) sensor_id, time_ms, sensor_name, room, "V", "I", "Pkw", power_cons, seq
-FROM kept ORDER BY sensor_id, time_ms DESC, seq DESC
-"""
-
-SENSOR_DAILY_ENERGY_SQL = f"""
-WITH {_KEPT}
-SELECT sensor_id, {_DAY_MS} AS day, count(*) AS samples, sum("Pkw") / 3600.0 AS energy_kwh,
-       sum(power_cons) AS cost
-FROM kept GROUP BY ALL
-"""
-
-HOURLY_LOAD_PROFILE_SQL = f"""
-WITH {_KEPT}
-SELECT sensor_name, CAST((time_ms // 3600000) % 24 AS INTEGER) AS hour_of_day, count(*) AS samples,
-       avg("Pkw") AS avg_pkw, max("Pkw") AS max_pkw
-FROM kept GROUP BY ALL
-"""
-
-HOME_DAILY_BILL_SQL = f"""
-WITH {_KEPT_HOME}
-SELECT home_id, {_DAY_MS} AS day, count(*) AS samples, count(DISTINCT sensor_id) AS sensors,
-       sum("Pkw") / 3600.0 AS energy_kwh, sum(power_cons) AS cost
-FROM kh WHERE home_id IS NOT NULL GROUP BY ALL
-"""
-
-HOME_MONTHLY_BILL_SQL = f"""
-WITH {_KEPT_HOME}
-SELECT home_id, CAST(date_trunc('month', {_DAY_MS}) AS DATE) AS month, count(DISTINCT {_DAY_MS}) AS days,
-       sum("Pkw") / 3600.0 AS energy_kwh, sum(power_cons) AS cost
-FROM kh WHERE home_id IS NOT NULL GROUP BY ALL
-"""
-
-TOP_SENSORS_BY_COST_SQL = f"""
-WITH {_KEPT},
-d AS (SELECT {_DAY_MS} AS day, sensor_id, sum(power_cons) AS cost FROM kept
-      WHERE sensor_id IS NOT NULL GROUP BY ALL HAVING sum(power_cons) IS NOT NULL),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY cost DESC, sensor_id) AS INTEGER) AS rank FROM d)
-SELECT day, rank, sensor_id, cost FROM r WHERE rank <= 10
-"""
-
-PEAK_DEMAND_BY_HOME_SQL = f"""
-WITH {_KEPT_HOME},
-s AS (SELECT home_id, time_ms, sum("Pkw") AS demand, count("Pkw") AS n FROM kh
-      WHERE home_id IS NOT NULL GROUP BY ALL HAVING sum("Pkw") IS NOT NULL)
-SELECT DISTINCT ON (home_id, {_DAY_MS}) home_id, {_DAY_MS} AS day, demand AS peak_kw,
-       make_timestamp(time_ms * 1000) AS peak_time, n AS sensors_at_peak
-FROM s ORDER BY home_id, {_DAY_MS}, demand DESC, time_ms
-"""
-
-COST_SHARE_BY_ROOM_SQL = f"""
-WITH {_KEPT_HOME},
-r AS (SELECT home_id, room, {_DAY_MS} AS day, sum(power_cons) AS cost FROM kh
-      WHERE home_id IS NOT NULL GROUP BY ALL),
-h AS (SELECT *, sum(cost) OVER (PARTITION BY home_id, day) AS home_cost FROM r)
-SELECT home_id, room, day, cost, home_cost, CASE WHEN home_cost <> 0 THEN cost / home_cost END AS share FROM h
-"""
-
-ROLLING_COST_24H_SQL = f"""
-WITH {_KEPT},
-f AS (SELECT k.*, time_ms // 3600000 - o AS ws FROM kept k, range(0, 24) t(o))
-SELECT sensor_id, to_timestamp(ws * 3600) AS window_start, to_timestamp(ws * 3600 + 86400) AS window_end,
-       count(*) AS samples, sum("Pkw") / 3600.0 AS energy_kwh, sum(power_cons) AS cost
-FROM f GROUP BY sensor_id, ws
-"""
-
-DAY_OVER_DAY_CHANGE_SQL = f"""
-WITH {_KEPT},
-d AS (SELECT sensor_id, {_DAY_MS} AS day, sum("Pkw") / 3600.0 AS energy_kwh FROM kept GROUP BY ALL)
-SELECT a.sensor_id, a.day, a.energy_kwh, b.energy_kwh AS prev_energy_kwh, a.energy_kwh - b.energy_kwh AS change_kwh
-FROM d a LEFT JOIN d b ON a.sensor_id IS NOT DISTINCT FROM b.sensor_id AND b.day = a.day - 1
-"""
-
-STANDBY_POWER_SQL = f"""
-WITH {_KEPT},
-h AS (SELECT sensor_id, time_ms // 3600000 AS hr, avg("Pkw") AS kw FROM kept WHERE "Pkw" IS NOT NULL GROUP BY ALL)
-SELECT sensor_id, DATE '1970-01-01' + CAST(hr // 24 AS INTEGER) AS day, min(kw) AS standby_kw, count(*) AS hours,
-       to_timestamp(arg_min(hr, (kw, hr)) * 3600) AS standby_hour
-FROM h GROUP BY sensor_id, hr // 24
-"""
-
-APPLIANCE_ON_SESSIONS_SQL = f"""
-WITH {_KEPT},
-o AS (SELECT *, coalesce("Pkw" > 0.05, false) AS is_on,
-             lag(time_ms) OVER w AS pt, lag(coalesce("Pkw" > 0.05, false)) OVER w AS pon
-      FROM kept WINDOW w AS (PARTITION BY sensor_id ORDER BY time_ms, seq)),
-s AS (SELECT *, sum(CASE WHEN is_on AND (pon IS NULL OR NOT pon OR time_ms - pt > 300000) THEN 1 ELSE 0 END)
-               OVER (PARTITION BY sensor_id ORDER BY time_ms, seq ROWS UNBOUNDED PRECEDING) AS sid
-      FROM o)
-SELECT sensor_id, min(time_ms) AS start_ms, max(time_ms) AS end_ms, count(*) AS points,
-       sum("Pkw") / 3600.0 AS energy_kwh, sum(power_cons) AS cost
-FROM s WHERE is_on GROUP BY sensor_id, sid
-"""
-
-COST_RECONCILIATION_SQL = f"""
-WITH {_KEPT},
-w AS (SELECT DISTINCT ON (seq) * FROM power_points),
-a AS (SELECT room, {_DAY_MS} AS day, count(*) AS writes, coalesce(sum(power_cons), 0.0) AS all_cost FROM w GROUP BY ALL),
-k AS (SELECT room, {_DAY_MS} AS day, count(*) AS kept, coalesce(sum(power_cons), 0.0) AS kept_cost FROM kept GROUP BY ALL)
-SELECT a.room, a.day, a.writes, k.kept, a.all_cost, k.kept_cost, a.all_cost - k.kept_cost AS diff
-FROM a JOIN k ON a.room IS NOT DISTINCT FROM k.room AND a.day = k.day
-"""
-
-HOURLY_PRICE_PROFILE_SQL = f"""
-WITH {_TICKS}, {_INTERVALS},
-e AS (SELECT lo, coalesce(hi, (lo // 86400 + 1) * 86400) AS en, price FROM iv),
-hours AS (SELECT range AS h FROM range((SELECT min(lo) // 3600 FROM e), (SELECT max(en) // 3600 + 1 FROM e))),
-p AS (SELECT h, price, least(en, (h + 1) * 3600) - greatest(lo, h * 3600) AS secs
-      FROM hours JOIN e ON lo < (h + 1) * 3600 AND en > h * 3600)
-SELECT CAST(h % 24 AS INTEGER) AS hour_of_day, sum(secs) AS seconds, sum(price * secs) / sum(secs) AS twa_price,
-       min(price) AS min_price, max(price) AS max_price
-FROM p WHERE secs > 0 GROUP BY 1
-"""
-
-ACTIVE_ENERGY_COST_SQL = rf"""
-WITH {_NORMALIZED}, {_TICKS}, {_PRICED},
-last AS (SELECT DISTINCT ON (r_sid, r_ts) * FROM powered ORDER BY r_sid, r_ts, seq DESC),
-w AS (SELECT l.*, trim(string_split(o.value, ',')[8], ' ') AS txt FROM last l JOIN outcome o USING (seq)),
-p AS (SELECT *, CASE WHEN regexp_full_match(txt, '{_DEC}') THEN TRY_CAST(txt AS DOUBLE) END / 1000.0 AS kw FROM w)
-SELECT r_sid AS sensor_id, DATE '1970-01-01' + CAST(floor(r_ts / 86400) AS INTEGER) AS day, count(*) AS samples,
-       sum(pkw) / 3600.0 AS apparent_kwh, sum(kw) / 3600.0 AS active_kwh,
-       sum(pkw * price) / 3600.0 AS apparent_cost, sum(kw * price) / 3600.0 AS active_cost
-FROM p WHERE isfinite(kw) GROUP BY 1, 2
-"""
-
-DOWNSAMPLE_POINTS_JOB_SQL = f"""
-WITH {_KEPT},
-cut AS (SELECT (max(time_ms) // 86400000 - 6) * 86400000 AS ms FROM kept)
-SELECT measurement, sensor_id, sensor_name, room, time_ms, CAST(1 AS INTEGER) AS width_s, CAST(1 AS BIGINT) AS samples,
-       "V", "I", "Pkw", "Pkw" / 3600.0 AS energy_kwh, power_cons
-FROM kept, cut WHERE time_ms >= ms OR time_ms IS NULL
-UNION ALL
-SELECT measurement, sensor_id, sensor_name, room, time_ms // 60000 * 60000, 60, count(*),
-       avg("V"), avg("I"), avg("Pkw"), sum("Pkw") / 3600.0, sum(power_cons)
-FROM kept, cut WHERE time_ms < ms GROUP BY ALL
-"""
-
-# White space of any script, as RE2 writes it.
-_ANY_SPACE = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
-
-RETAG_POINTS_JOB_SQL = f"""
-WITH tagged AS (
-  SELECT p.* EXCLUDE (sensor_name, room), coalesce(c.sensor_name, p.sensor_name) AS sensor_name,
-         nullif(regexp_replace(lower(regexp_replace(coalesce(c.room, p.room), '^{_ANY_SPACE}|{_ANY_SPACE}$', '', 'g')),
-                               '{_ANY_SPACE}', '_', 'g'), '') AS room
-  FROM power_points p LEFT JOIN sensor_catalog c ON CAST(c.sensor_id AS VARCHAR) = p.sensor_id)
-SELECT DISTINCT ON (measurement, sensor_id, sensor_name, room, time_ms)
-       measurement, time_ms, sensor_id, sensor_name, room, "V", "I", "Pkw", power_cons, seq
-FROM tagged ORDER BY measurement, sensor_id, sensor_name, room, time_ms, seq DESC
-"""
-
-TARIFF_PERIOD_COST_SQL = f"""
-WITH {_KEPT}, {_TICKS},
-seconds AS (
-  SELECT range AS s FROM range((SELECT min(tick_s) FROM counting), (SELECT (max(tick_s) // 86400 + 1) * 86400 FROM counting))),
-priced_seconds AS (SELECT s // 86400 AS d, price FROM seconds ASOF JOIN counting ON s >= tick_s),
-bands AS (SELECT d, quantile_disc(price, 1/3) AS p1, quantile_disc(price, 2/3) AS p2 FROM priced_seconds GROUP BY d),
 h AS (SELECT k.*, c.home_id FROM kept k JOIN sensor_catalog c ON CAST(c.sensor_id AS VARCHAR) = k.sensor_id),
-q AS (SELECT h.*, t.price FROM h ASOF LEFT JOIN counting t ON h.time_ms // 1000 >= t.tick_s)
+q AS (SELECT h.*, iv.price FROM h LEFT JOIN iv
+      ON h.time_ms // 1000 >= iv.lo AND h.time_ms // 1000 < coalesce(iv.hi, 9000000000000))
 SELECT home_id, CASE WHEN price IS NULL THEN 'none' WHEN p1 IS NULL OR price <= p1 THEN 'low'
                      WHEN price <= p2 THEN 'mid' ELSE 'high' END AS band,
        count(*) AS samples, sum("Pkw") / 3600.0 AS energy_kwh, sum(power_cons) AS cost
