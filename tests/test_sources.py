@@ -4,7 +4,8 @@ import os
 
 from wattline.operators import archive as A
 from wattline.sources.archive_files import read_archive_folder
-from wattline.sources.topics import write_console, write_messages
+from wattline.sources.topics import read_broker_stream, write_console, write_messages
+from wattline.schemas import ENVELOPE
 from fixtures import messages
 
 
@@ -32,3 +33,9 @@ def test_topic_round_trip_and_console(spark, tmp_path, capsys):
     write_console(back)
     assert "a,b,c,d" in capsys.readouterr().out
     assert os.path.isdir(path)
+
+
+def test_broker_columns_map_to_the_envelope(spark):
+    stream = read_broker_stream(spark, "rate", {"rowsPerSecond": "1"},
+                                {"seq": "value", "value": "concat('m', value)", "publish_time": "timestamp"}, "raw_readings")
+    assert stream.isStreaming and stream.schema == ENVELOPE
