@@ -54,6 +54,24 @@ def test_bad_ticks_are_ignored(spark):
     assert priced[5] == 0.2 and priced[6] == 0.2
 
 
+def test_one_tick_decades_early_does_not_multiply_the_intervals(spark):
+    from wattline.operators.asof import SPARE_COPIES, fit_buckets
+    from wattline.operators.prices import price_intervals_s
+
+    stray = ticks(spark, [*TICKS, (9, 30 - BASE, "0.05", 30)])
+    buckets = fit_buckets(price_intervals_s(stray))
+    assert buckets.copies <= SPARE_COPIES + 2 * 3
+    priced = {r.seq: r.price for r in P.with_price(_accepted(spark), stray).collect()}
+    assert priced == {1: 0.05, 2: 0.1, 3: 0.1, 4: 0.2, 5: 0.2, 6: 0.2, 7: 0.2}
+
+
+def test_buckets_are_as_wide_as_a_typical_interval(spark):
+    from wattline.operators.asof import fit_buckets
+
+    regular = spark.range(1000).selectExpr("id * 10 lo", "nullif(id, 999) * 10 + 10 hi")
+    assert fit_buckets(regular).width == 10
+
+
 def _random_case(rng, n_ticks, n_readings):
     tick_rows, readings = [], []
     for seq in range(1, n_ticks + 1):

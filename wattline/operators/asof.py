@@ -8,16 +8,17 @@ condition. Rows after the last point are clamped into the last point's bucket,
 where the open-ended last interval covers them. Left rows are never shuffled
 when the interval side is broadcast.
 
-The interval side holds at most one interval per distinct time of the right
-side plus one copy per bucket crossed, so it is small next to the left side.
-It is materialized once; its exact row count decides the broadcast, and beyond
-the bound the join is a shuffle on the bucket, whose skewed partitions adaptive
-execution splits.
+Buckets are as wide as a typical interval is long, so a row meets only a few
+candidates. One stray time far from the rest would then cross very many buckets;
+the width grows until copies are bounded. The intervals are materialized once;
+the number of their copies decides the broadcast, and beyond the bound the join is
+a shuffle on the bucket, whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,31 @@ from .caching import cached
 
 # Intervals, not ticks, bound the broadcast: at most one per distinct second.
 MAX_BROADCAST_INTERVALS = 5_000_000
+# Copies that long intervals may add where there are fewer intervals than this.
+SPARE_COPIES = 500_000
+
+
+@dataclass
+class Buckets:
+    """How intervals are cut: bucket width, last bucket in use and the most copies there can be."""
+
+    width: int
+    last: int | None
+    copies: int
+
+
+def fit_buckets(intervals: DataFrame, width: int | None = None) -> Buckets:
+    """Buckets of ``width``, by default the median length of ``intervals``; one small job."""
+    length = F.greatest(F.coalesce(F.col("hi"), F.col("lo") + 1) - F.col("lo"), F.lit(1))
+    n, last, total, median = intervals.agg(
+        F.count("*"), F.max(F.greatest("lo", F.col("hi") - 1)), F.sum(length.cast("decimal(38,0)")),
+        F.percentile_approx(length, 0.5),
+    ).first()
+    if not n:
+        return Buckets(width or 1, None, 0)
+    total = int(total)
+    width = width or max(median, total // max(n, SPARE_COPIES) + 1)
+    return Buckets(width, last // width, 2 * n + total // width)
 
 
 def bucketed_intervals(intervals: DataFrame, width: int) -> DataFrame:
@@ -36,25 +62,26 @@ def bucketed_intervals(intervals: DataFrame, width: int) -> DataFrame:
 
 
 def asof_join(left: DataFrame, time: Column, intervals: DataFrame, payload: Sequence[str],
-              width: int, prefix: str = "") -> DataFrame:
+              width: int | None = None, prefix: str = "") -> DataFrame:
     """Left join of every ``left`` row to the interval holding ``time``.
 
     ``intervals`` has ``lo``, ``hi`` (null for the open last one) and the
     ``payload`` columns, which are added to ``left`` as ``prefix + name`` and
     are null when no interval holds the row. The row count of ``left`` is kept.
+    ``width`` overrides the bucket width that the intervals suggest.
     """
-    iv = cached(bucketed_intervals(intervals, width).select(
+    intervals = cached(intervals.select("lo", "hi", *payload))
+    buckets = fit_buckets(intervals, width)
+    iv = bucketed_intervals(intervals, buckets.width).select(
         F.col("_bucket").alias("_iv_bucket"),
         F.col("lo").alias("_iv_lo"),
         F.col("hi").alias("_iv_hi"),
         *[F.col(c).alias(f"_iv_{c}") for c in payload],
-    ))
-    # One small job sizes the interval side and finds its last bucket.
-    count, top = iv.agg(F.count("*"), F.max("_iv_bucket")).first()
-    side = F.broadcast(iv) if count <= MAX_BROADCAST_INTERVALS else iv
-    bucket = F.floor(F.col("_t") / width)
-    if top is not None:
-        bucket = F.least(bucket, F.lit(top))
+    )
+    side = F.broadcast(iv) if buckets.copies <= MAX_BROADCAST_INTERVALS else iv
+    bucket = F.floor(F.col("_t") / buckets.width)
+    if buckets.last is not None:
+        bucket = F.least(bucket, F.lit(buckets.last))
     keyed = left.withColumn("_t", time).withColumn("_bucket", bucket)
     cond = ((keyed["_bucket"] == side["_iv_bucket"]) & (keyed["_t"] >= side["_iv_lo"])
             & (side["_iv_hi"].isNull() | (keyed["_t"] < side["_iv_hi"])))

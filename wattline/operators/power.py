@@ -19,8 +19,6 @@ from .prices import price_intervals_s
 
 MEASUREMENT = "power"
 DEFAULT_PRICE = 0.0
-# Bucket width of the price as-of join: a few hundred tick periods.
-PRICE_BUCKET_S = 3600
 
 
 def power_kw(v: Column, i: Column) -> Column:
@@ -34,7 +32,7 @@ def sample_cost(pkw: Column, price: Column, sample_seconds: int = 1) -> Column:
 
 
 def with_price(readings: DataFrame, ticks: DataFrame, time_col: str = "timestamp",
-               default_price: float = DEFAULT_PRICE, bucket_s: int = PRICE_BUCKET_S) -> DataFrame:
+               default_price: float = DEFAULT_PRICE, bucket_s: int | None = None) -> DataFrame:
     """Add ``price`` (in force at the reading's own epoch second) and ``tick_seq``.
 
     The latest counting tick at or before the reading's time applies; a tick in

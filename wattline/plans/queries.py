@@ -137,7 +137,7 @@ def arrival_order_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
     best = F.max_by(F.struct("price", "seq"), F.col("seq"))
     per_ms = ticks.groupBy("pub_ms").agg(best.alias("t")).select("pub_ms", "t.price", "t.seq")
     iv = prices.intervals_from_points(per_ms, "pub_ms", 86_400_000)
-    priced = asof_join(acc, F.unix_millis("publish_time"), iv, ["price", "seq"], 3_600_000, prefix="_t_")
+    priced = asof_join(acc, F.unix_millis("publish_time"), iv, ["price", "seq"], prefix="_t_")
     price = F.coalesce(F.col("_t_price"), F.lit(power.DEFAULT_PRICE))
     return priced.select(
         "seq", price.alias("price"), F.col("_t_seq").alias("tick_seq"),
