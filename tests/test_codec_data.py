@@ -1,7 +1,9 @@
 """JSON decoding of the stored topics against Python's json module, message by message."""
 
+import bisect
 import json
 import math
+from collections import Counter
 
 import pytest
 
@@ -106,3 +108,28 @@ def test_encoders_round_trip_exactly(spark, sf001):
         assert isinstance(obj["sensor_id"], int) and isinstance(obj["timestamp"], int)
         for k in ("timestamp", "sensor_id", "V", "I", "sensor_name", "room", "lat", "lon"):
             assert obj[k] == getattr(rec, k), (row.seq, k)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_json_reject_summary_counts_every_rejected_message(spark, request, which):
+    base = request.getfixturevalue(which)
+    want = Counter()
+    for topic, table, reason in (("norm", T.norm_messages, _norm_reason), ("power", T.power_messages, _power_reason)):
+        want.update((topic, reason(text)) for text in {r.seq: r.value for r in table(spark, base).collect()}.values())
+    got = {(r.topic, r.reason): r.rejects for r in Q.json_reject_summary(spark, base).collect()}
+    assert got == {k: n for k, n in want.items() if k[1] is not None}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_pricing_job_matches_python(spark, request, which):
+    base = request.getfixturevalue(which)
+    ticks = sorted((int(r.t), r.seq, r.price) for r in Q.parse_prices(spark, base).where("price is not null")
+                   .selectExpr("unix_seconds(tick_time) t", "seq", "price").collect())
+    usable = {r.seq: _load(r.value) for r in T.norm_messages(spark, base).collect() if _norm_reason(r.value) is None}
+    got = {r.seq: r for r in Q.pricing_job(spark, base).collect()}
+    assert set(got) == set(usable)
+    for seq, obj in usable.items():
+        at = bisect.bisect_right(ticks, (obj["timestamp"], math.inf))
+        price = ticks[at - 1][2] if at else 0.0
+        kw = obj["V"] * obj["I"] / 1000
+        assert (got[seq].price, got[seq].Pkw, got[seq].power_cons) == (price, kw, kw * price / 3600), seq

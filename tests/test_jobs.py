@@ -27,6 +27,16 @@ def test_normalize_job_outputs(spark, odd, tmp_path):
                                                                "room", "lat", "lon"}
 
 
+def test_published_messages_keep_their_times_from_job_to_job(spark, odd, tmp_path):
+    raw, ticks = T.raw_readings(spark, odd), T.price_ticks(spark, odd)
+    norm = J.run_normalize_job(spark, raw, T.sensor_catalog(spark, odd), str(tmp_path / "norm"))["norm_topic"]
+    power = J.run_pricing_job(spark, spark.read.parquet(norm), ticks, str(tmp_path / "power"))["power_topic"]
+    times = ["seq", "event_time", "publish_time"]
+    want = {tuple(r) for r in raw.select(*times).collect()}
+    got = {tuple(r) for r in spark.read.parquet(power).select(*times).collect()}
+    assert got and got <= want and len(got) == spark.read.parquet(norm).count()
+
+
 def test_pricing_job_partitions_by_sensor(spark, odd, tmp_path):
     paths = J.run_pricing_job(spark, T.norm_messages(spark, odd), T.price_ticks(spark, odd), str(tmp_path),
                               partitions=4)

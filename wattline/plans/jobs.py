@@ -9,29 +9,29 @@ same files' contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json_codec import encode_object
 from ..operators import archive as arc
 from ..operators import codec, power
-from ..operators.normalize import ACCEPTED, REJECTED, normalize
+from ..operators.messages import one_per_seq
+from ..operators.normalize import ACCEPTED, REJECTED, classify, normalize
 from ..operators.points import line_protocol, upsert_points
+from ..schemas import NORMALIZED_FIELDS, POWER_FIELDS
 from .readings import as_points, end_to_end_points
 from .store import merge_into_store, read_store, with_date
 
+TIMES = ["event_time", "publish_time"]
 REJECT_COLUMNS = ["seq", "reason", "value", "publish_time"]
 LINES_PER_FILE = 1000
 
 
-def _envelope(df: DataFrame, key, value: str) -> DataFrame:
-    """Rows in the message envelope: seq, key, value, event_time, publish_time."""
-    return df.select(
-        "seq",
-        (key if key is not None else F.lit(None)).cast("string").alias("key"),
-        F.col(value).alias("value"),
-        F.lit(None).cast("timestamp").alias("event_time"),
-        F.lit(None).cast("timestamp").alias("publish_time"),
-    )
+def _messages(df: DataFrame, key: Column, fields: Sequence[str]) -> DataFrame:
+    """``fields`` as JSON messages that keep the ``seq`` and times of the message they come from."""
+    return df.select("seq", key.cast("string").alias("key"), encode_object(fields).alias("value"), *TIMES)
 
 
 def run_normalize_job(spark: SparkSession, raw: DataFrame, catalog: DataFrame, out_dir: str) -> dict[str, str]:
@@ -40,22 +40,26 @@ def run_normalize_job(spark: SparkSession, raw: DataFrame, catalog: DataFrame, o
     normalize(raw, catalog).write.mode("overwrite").parquet(paths["outcomes"])
     outcomes = spark.read.parquet(paths["outcomes"])
     accepted = outcomes.where(F.col("status") == ACCEPTED)
-    _envelope(codec.encode_normalized(accepted), None, "json").write.mode("overwrite").parquet(paths["norm_topic"])
+    _messages(accepted, F.lit(None), NORMALIZED_FIELDS).write.mode("overwrite").parquet(paths["norm_topic"])
     outcomes.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
     return paths
 
 
 def run_pricing_job(spark: SparkSession, norm: DataFrame, ticks: DataFrame, out_dir: str,
-                    partitions: int = 8) -> dict[str, str]:
-    """Power records, keyed power JSON messages hash-partitioned by sensor, and rejected messages."""
+                    partitions: int | None = None) -> dict[str, str]:
+    """Power records, keyed power JSON messages hash-partitioned by sensor, and rejected messages.
+
+    Messages of one sensor share a partition: one of ``partitions``, or of the
+    session's shuffle partitions.
+    """
     paths = {k: f"{out_dir}/{k}" for k in ("decoded", "records", "power_topic", "rejects")}
     codec.decode_normalized_messages(norm).write.mode("overwrite").parquet(paths["decoded"])
     decoded = spark.read.parquet(paths["decoded"])
-    recs = power.power_records(power.with_price(decoded.where(F.col("reason").isNull()), ticks))
+    recs = power.power_records(power.with_price(decoded.where(F.col("reason").isNull()), ticks), keep=TIMES)
     recs.write.mode("overwrite").parquet(paths["records"])
-    keyed = codec.encode_power(spark.read.parquet(paths["records"]))
-    (_envelope(keyed, F.col("key"), "json").repartition(partitions, "key")
-     .sortWithinPartitions("key", "seq").write.mode("overwrite").parquet(paths["power_topic"]))
+    keyed = _messages(spark.read.parquet(paths["records"]), F.col("sensor_id"), POWER_FIELDS)
+    spread = keyed.repartition(partitions, "key") if partitions else keyed.repartition("key")
+    spread.sortWithinPartitions("key", "seq").write.mode("overwrite").parquet(paths["power_topic"])
     decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
     return paths
 
@@ -73,11 +77,13 @@ def run_load_points_job(spark: SparkSession, messages: DataFrame, out_dir: str)
 
 def run_end_to_end_job(spark: SparkSession, raw: DataFrame, catalog: DataFrame, ticks: DataFrame,
                        out_dir: str) -> dict[str, str]:
-    """Rejects, and deduplicated points merged into the date-partitioned store (highest seq wins)."""
-    paths = {k: f"{out_dir}/{k}" for k in ("rejects", "points")}
-    outcomes = normalize(raw, catalog)
-    outcomes.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
-    merge_into_store(spark, paths["points"], end_to_end_points(raw, catalog, ticks), rule="highest_seq")
+    """Outcomes, rejects, and deduplicated points merged into the date-partitioned store (highest seq wins)."""
+    paths = {k: f"{out_dir}/{k}" for k in ("outcomes", "rejects", "points")}
+    classify(raw, catalog).write.mode("overwrite").parquet(paths["outcomes"])
+    outcomes = spark.read.parquet(paths["outcomes"])
+    rejected = one_per_seq(outcomes.where(F.col("status") == REJECTED))
+    rejected.select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
+    merge_into_store(spark, paths["points"], end_to_end_points(outcomes, ticks), rule="highest_seq")
     return paths
 
 

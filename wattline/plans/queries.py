@@ -96,14 +96,14 @@ def encode_power(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    pts = end_to_end_points(T.raw_readings(spark, base_dir), T.sensor_catalog(spark, base_dir),
-                            T.price_ticks(spark, base_dir))
+    outcomes = normalize.classify(T.raw_readings(spark, base_dir), T.sensor_catalog(spark, base_dir))
+    pts = end_to_end_points(outcomes, T.price_ticks(spark, base_dir))
     return pts.select(*POINT_COLUMNS)
 
 
 def room_daily_cost(spark: SparkSession, base_dir: str) -> DataFrame:
-    pts = end_to_end_points(T.raw_readings(spark, base_dir), T.sensor_catalog(spark, base_dir),
-                            T.price_ticks(spark, base_dir), extra=("home_id",))
+    outcomes = normalize.classify(T.raw_readings(spark, base_dir), T.sensor_catalog(spark, base_dir))
+    pts = end_to_end_points(outcomes, T.price_ticks(spark, base_dir), extra=("home_id",))
     return (
         rollups.with_day(pts).groupBy("home_id", "room", "day")
         .agg(F.count("*").alias("samples"), rollups.energy_kwh(F.col("Pkw")).alias("energy_kwh"),
@@ -117,7 +117,8 @@ def active_energy_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     Shows how far volts times amperes overstate a sensor's bill.
     """
     raw = T.raw_readings(spark, base_dir).withColumn("P", normalize.active_power_w(F.col("value")))
-    kept = latest_reading_per_second(raw, T.sensor_catalog(spark, base_dir), extra=("P",)).where("P is not null")
+    outcomes = normalize.classify(raw, T.sensor_catalog(spark, base_dir))
+    kept = latest_reading_per_second(outcomes, extra=("P",)).where("P is not null")
     priced = power.with_price(kept, T.price_ticks(spark, base_dir))
     apparent, active = power.power_kw(F.col("V"), F.col("I")), F.col("P") / 1000.0
     return priced.groupBy("sensor_id", utc_day(F.col("timestamp")).alias("day")).agg(
@@ -435,6 +436,5 @@ def hourly_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def meter_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived minutely energy against live per-second energy, per sensor and UTC day."""
-    archive_daily = arc.history_cost(T.archive_lines(spark, base_dir), T.price_ticks(spark, base_dir))
-    return arc.meter_drift(archive_daily, rollups.sensor_daily_energy(_kept(spark, base_dir)))
+    """Mean power in the uploaded archives against the live points, per sensor and UTC day."""
+    return arc.meter_drift(arc.archive_samples(T.archive_lines(spark, base_dir)), _kept(spark, base_dir))
