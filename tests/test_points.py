@@ -1,7 +1,9 @@
 """Point store operators: upsert, maps, line protocol, rollup consistency."""
 
 import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from wattline.operators import points as P
@@ -65,3 +67,24 @@ def test_window_rollup_conserves_energy(spark, odd):
         w = R.consumption_by_window(kept, width).agg(F.sum("samples"), F.sum("cost")).first()
         t = kept.agg(F.count("*"), F.sum("power_cons")).first()
         assert w[0] == t[0] and math.isclose(w[1], t[1], rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("max_gap_s", [20_000, 100_000])
+def test_sessions_run_on_across_midnight(spark, max_gap_s):
+    rng = random.Random(max_gap_s)
+    # made-up points over ten days, mostly on, some days empty or all off
+    rows = [(seq, rng.choice(["1", None]), t * 1000, 0.0 if t // 86_400 == 4 else rng.choice([0.0, 1.0, 1.0, 1.0, 1.0]))
+            for seq, t in enumerate(rng.sample(range(864_000), 150)) if t // 86_400 != 7]
+    want = []
+    for sensor in ("1", None):
+        last = None
+        for _, _, ms, kw in sorted((r for r in rows if r[1] == sensor), key=lambda r: r[2]):
+            if kw and last is not None and ms - last <= max_gap_s * 1000:
+                want[-1][2:] = [ms, want[-1][3] + 1]
+            elif kw:
+                want.append([sensor, ms, ms, 1])
+            last = ms if kw else None
+    points = spark.createDataFrame(rows, "seq long, sensor_id string, time_ms long, Pkw double").withColumn("power_cons", F.lit(1.0))
+    got = R.appliance_on_sessions(points, max_gap_s=max_gap_s).select("sensor_id", "start_ms", "end_ms", "points", "cost").collect()
+    assert sorted(map(repr, want)) == sorted(repr(list(r[:4])) for r in got)
+    assert all(r.cost == r.points for r in got) and any(r.end_ms // 86_400_000 > r.start_ms // 86_400_000 for r in got)

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wattline.operators.scans import with_next, with_previous, with_running_max_before, with_running_sum
+from wattline.operators.scans import with_next, with_previous, with_running_max_before
 
 
 def _data(spark):
@@ -23,14 +23,13 @@ def test_previous_and_next(spark):
     assert {(r.k, r.t): (r.p_v, r.n_v) for r in got.collect()} == want
 
 
-def test_running_sum_and_max(spark):
+def test_running_max(spark):
     df = _data(spark)
     w = Window.partitionBy("k").orderBy("t")
-    want = {(r.k, r.t): (r.s, r.m) for r in df.select(
-        "k", "t", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
-        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m")).collect()}
-    got = with_running_max_before(with_running_sum(df, ["k"], "b", ["t"], "v", "s"), ["k"], "b", ["t"], "v", "m")
-    assert {(r.k, r.t): (r.s, r.m) for r in got.collect()} == want
+    want = {(r.k, r.t): r.m for r in df.select(
+        "k", "t", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m")).collect()}
+    got = with_running_max_before(df, ["k"], "b", ["t"], "v", "m")
+    assert {(r.k, r.t): r.m for r in got.collect()} == want
 
 
 def test_keyless_scan(spark):

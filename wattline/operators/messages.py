@@ -20,8 +20,8 @@ def one_per_seq(messages: DataFrame) -> DataFrame:
 def dedupe_raw(messages: DataFrame) -> DataFrame:
     """Keep each payload's first publication: per exact ``value``, the smallest ``seq``."""
     cols = messages.columns
-    first = F.min_by(F.struct(*cols), F.col("seq"))
-    return messages.groupBy("value").agg(first.alias("_row")).select("_row.*").select(*cols)
+    first = F.min_by(F.struct(*[c for c in cols if c != "value"]), F.col("seq"))
+    return messages.groupBy("value").agg(first.alias("_row")).select("value", "_row.*").select(*cols)
 
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:

@@ -45,19 +45,21 @@ def select_series(points: DataFrame, lo_ms: int, hi_ms: int, sensor_ids: Iterabl
 def merge_points(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge incoming points into stored ones: incoming wins per series and time.
 
-    ``stored`` is already one row per key; of ``incoming`` only the highest
-    ``seq`` per key counts. ``origin`` tells which side each row came from.
-    One shuffle on the point key does the whole merge.
+    On each side the highest ``seq`` per key counts. ``origin`` tells which side
+    each row came from. One shuffle on the point key does the whole merge.
     """
-    rank = F.when(F.col("origin") == "incoming", F.lit(1)).otherwise(F.lit(0))
     both = (
-        stored.select(*KEPT_COLUMNS, F.lit("stored").alias("origin"))
-        .unionByName(incoming.select(*KEPT_COLUMNS, F.lit("incoming").alias("origin")))
-    )
-    best = F.max_by(F.struct(*POINT_FIELDS, "origin", "seq"), F.struct(rank.alias("r"), F.col("seq")))
-    return both.groupBy(*POINT_KEY).agg(best.alias("_w")).select(
-        *POINT_KEY, *[F.col(f"_w.{c}").alias(c) for c in (*POINT_FIELDS, "origin", "seq")]
+        stored.select(*KEPT_COLUMNS, F.lit(False).alias("_new"))
+        .unionByName(incoming.select(*KEPT_COLUMNS, F.lit(True).alias("_new")))
     )
+    # Flat aggregates per side, so Spark hashes instead of sorting.
+    fields = [*POINT_FIELDS, "seq"]
+    new_seq, old_seq = F.when(F.col("_new"), F.col("seq")), F.when(~F.col("_new"), F.col("seq"))
+    sides = [F.max_by(c, seq).alias(f"_{side}_{c}") for side, seq in (("new", new_seq), ("old", old_seq)) for c in fields]
+    merged = both.groupBy(*POINT_KEY).agg(F.max("_new").alias("_new"), *sides)
+    picked = {c: F.when(F.col("_new"), F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in fields}
+    origin = F.when(F.col("_new"), F.lit("incoming")).otherwise(F.lit("stored")).alias("origin")
+    return merged.select(*POINT_KEY, *[picked[c] for c in POINT_FIELDS], origin, picked["seq"])
 
 
 def _escape_tag(c: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparts import SECONDS_PER_DAY, utc_day_of_ms
 from .joins import lookup_side
-from .scans import with_previous, with_running_sum
 
 
 def _seconds(time_ms: str = "time_ms") -> Column:
@@ -65,17 +64,22 @@ _LEVELS = {0: "sensor", 1: "room", 3: "home", 7: "all"}
 
 
 def consumption_totals(points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Totals per sensor, room, home and overall in one rollup, with the grouping level."""
+    """Totals per sensor, room, home and overall, with the grouping level.
+
+    Points are added up per sensor first, so the rollup copies sums, not points.
+    """
     level = F.lit(None).cast("string")
     gid = F.col("_gid")
     for g, name in _LEVELS.items():
         level = F.when(gid == g, F.lit(name)).otherwise(level)
+    keys = ["home_id", "room", "sensor_id"]
+    sums = with_home(points, catalog, "left").groupBy(*keys).agg(
+        F.count("*").alias("samples"), F.sum("Pkw").alias("Pkw"), F.sum("power_cons").alias("power_cons"))
     return (
-        with_home(points, catalog, "left")
-        .rollup("home_id", "room", "sensor_id")
+        sums.rollup(*keys)
         .agg(
             F.grouping_id().alias("_gid"),
-            F.count("*").alias("samples"),
+            F.sum("samples").alias("samples"),
             energy_kwh(F.col("Pkw")).alias("energy_kwh"),
             F.sum("power_cons").alias("cost"),
         )
@@ -242,31 +246,41 @@ def standby_power(points: DataFrame) -> DataFrame:
 def appliance_on_sessions(points: DataFrame, on_kw: float = 0.05, max_gap_s: int = 300) -> DataFrame:
     """Runs of consecutive 'on' points per sensor (``Pkw > on_kw``), split by gaps over ``max_gap_s``.
 
-    Gaps-and-islands with ordered scans per (sensor, day): a point starts a
-    session when it is on and the previous point is off, missing or too far
-    back; a running count of starts numbers the sessions.
+    A point starts a session when it is on and the previous point is off, missing or
+    too far back. Sessions are built per sensor and day, so a hot sensor spreads over
+    many tasks; then those that hold the first or last point of a day, two a day at
+    most, are joined across midnight.
     """
+    # At least as long as a gap may be, so that no session can skip a whole span.
+    span_ms = max(SECONDS_PER_DAY, max_gap_s) * 1000
+    gap_ms = max_gap_s * 1000
+    day = Window.partitionBy("sensor_id", "_d").orderBy("time_ms", "seq")
+    before = F.lag(F.struct("time_ms", "_on")).over(day)
     p = points.select(
         "sensor_id", "time_ms", "seq", "Pkw", "power_cons",
         F.coalesce(F.col("Pkw") > on_kw, F.lit(False)).alias("_on"),
-        F.floor(F.col("time_ms") / (SECONDS_PER_DAY * 1000)).alias("_d"),
-    )
-    p = with_previous(p, ["sensor_id"], "_d", ["time_ms", "seq"], ["time_ms", "_on"], prefix="_p")
-    starts = F.col("_on") & (
-        F.col("_p_on").isNull() | ~F.col("_p_on")
-        | ((F.col("time_ms") - F.col("_ptime_ms")) > max_gap_s * 1000)
+        F.floor(F.col("time_ms") / span_ms).alias("_d"),
+    ).withColumn("_before", before).withColumn("_last", F.lead(F.lit(True)).over(day).isNull())
+    first = F.col("_before").isNull()
+    starts = F.col("_on") & (first | ~F.col("_before._on") | (F.col("time_ms") - F.col("_before.time_ms") > gap_ms))
+    parts = (
+        p.withColumn("_first", first).withColumn("_n", F.sum(starts.cast("int")).over(day)).where("_on")
+        .groupBy("sensor_id", "_d", "_n").agg(
+            F.min("time_ms").alias("start_ms"), F.max("time_ms").alias("end_ms"), F.count("*").alias("points"),
+            F.sum("Pkw").alias("Pkw"), F.sum("power_cons").alias("cost"),
+            F.max("_first").alias("_first"), F.max("_last").alias("_last"))
     )
-    p = p.withColumn("_start", starts.cast("int"))
-    p = with_running_sum(p, ["sensor_id"], "_d", ["time_ms", "seq"], "_start", "_session")
+    # Parts inside a day are whole sessions: each is a group of its own.
+    parts = parts.withColumn("_alone", F.when(~(F.col("_first") | F.col("_last")), F.struct("_d", "_n")))
+    line = Window.partitionBy("sensor_id", "_alone").orderBy("_d", "_n")
+    prior = F.lag(F.struct("end_ms", "_last")).over(line)
+    goes_on = F.coalesce(F.col("_first") & prior["_last"] & (F.col("start_ms") - prior["end_ms"] <= gap_ms), F.lit(False))
     return (
-        p.where(F.col("_on"))
-        .groupBy("sensor_id", "_session")
-        .agg(
-            F.min("time_ms").alias("start_ms"), F.max("time_ms").alias("end_ms"),
-            F.count("*").alias("points"), energy_kwh(F.col("Pkw")).alias("energy_kwh"),
-            F.sum("power_cons").alias("cost"),
-        )
-        .drop("_session")
+        parts.withColumn("_new", (~goes_on).cast("int")).withColumn("_session", F.sum("_new").over(line))
+        .groupBy("sensor_id", "_alone", "_session")
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("points").alias("points"),
+             energy_kwh(F.col("Pkw")).alias("energy_kwh"), F.sum("cost").alias("cost"))
+        .drop("_alone", "_session")
     )
 
 

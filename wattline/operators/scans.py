@@ -1,4 +1,4 @@
-"""Ordered scans (previous row, next row, running totals) without one task per key.
+"""Ordered scans (previous row, next row, running maximum) without one task per key.
 
 A window partitioned only by sensor would put a hot sensor's whole history on
 one task, and an unpartitioned window puts everything there. These helpers cut
@@ -65,27 +65,6 @@ def with_next(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[s
     return out.select(*df.columns, *[nxt.getField(c).alias(prefix + c) for c in cols]).drop("_next")
 
 
-def with_running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                     value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows of the key up to and including this one."""
-    keys, order = list(keys), list(order)
-    inner = (Window.partitionBy(*keys, bucket).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("_run", F.sum(value).over(inner))
-    before = (
-        Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-        if not keys else
-        Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    totals = (
-        df.groupBy(*keys, bucket).agg(F.sum(value).alias("_tot"))
-        .withColumn("_carry", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
-        .select(*keys, bucket, "_carry")
-    )
-    joined = join_null_safe(df, totals, [*keys, bucket])
-    return joined.select(*df.columns, (F.col("_carry") + F.col("_run")).alias(out)).drop("_run")
-
-
 def with_running_max_before(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
                             value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` over the rows of the key strictly before this one."""

@@ -331,7 +331,7 @@ def cost_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_points(spark: SparkSession, base_dir: str) -> DataFrame:
     incoming = _loaded_points(spark, base_dir)
-    return points.merge_points(_kept(spark, base_dir), incoming)
+    return points.merge_points(T.power_points(spark, base_dir), incoming)
 
 
 def hourly_load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
