@@ -208,9 +208,10 @@ def test_languages(spark, docs, empty):
         return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
     known = spark.createDataFrame([("aa", text("abcdef", 2000)), ("bb", text("uvwxyz", 2000)), ("cc", text("éèüß", 2000)), (None, "x"), ("aa", None)], "lang string, text string")
     model = learn_languages(known)
-    asked = [(1, text("abcdef")), (2, text("uvwxyz", 30) + " " + text("abcdef", 90)), (3, text("éèüß")), (4, None), (5, "12 - 3"), (6, ""), (7, "ab")]
+    asked = [(1, text("abcdef")), (2, text("uvwxyz", 30) + " " + text("abcdef", 90)), (3, text("éèüß")), (4, None), (5, "12 - 3"), (6, ""), (7, "ab"), (8, "12 v"), (9, "É."), (10, "日")]
     found = {r.doc_id: r for r in infer_languages(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
-    assert [found[i].lang for i in range(1, 7)] == ["aa", "aa", "cc", "und", "und", "und"]
+    assert [found[i].lang for i in range(1, 11)] == ["aa", "aa", "cc", "und", "und", "und", "aa", "bb", "cc", "cc"]
+    assert all(found[i].score > 0 for i in range(7, 11))
     assert [x.lang for x in found[2].languages] == ["aa", "bb"] and abs(found[2].score - 0.75) < 0.05
     assert len(found[1].languages) == 1 and found[4].score == 0
     assert infer_languages(docs, model).count() == docs.count()
