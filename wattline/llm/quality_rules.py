@@ -93,6 +93,7 @@ def judge_quality(
     max_repeat_percent: int = 50,
     max_line_share: float = 0.05,
     min_line_texts: int = 20,
+    min_share_texts: int = 5,
     min_kept_share: float = 0.5,
 ) -> DataFrame:
     """Judge every document of ``docs`` (``doc_id``, ``text`` and the ``host`` column).
@@ -105,10 +106,11 @@ def judge_quality(
     lines above the limit), ``removed_lines`` (hashes of those lines) and
     ``kept``.
 
-    A line is above the limit if more than ``max_line_share`` of the distinct
-    texts of its host hold it, and at least ``min_line_texts`` of them. Equal
-    texts count once, so copies do not make a line boilerplate. The document
-    with the smallest id keeps the line.
+    A line is above the limit if at least ``min_line_texts`` distinct texts of
+    its host hold it, however large the host is. In a small host it also is if
+    more than ``max_line_share`` of the texts hold it, and at least
+    ``min_share_texts``. Equal texts count once, so copies do not make a line
+    boilerplate. The document with the smallest id keeps the line.
 
     Null and empty texts have no words and fail. A null host is a host of its
     own. Repeated rows are judged alike, one row each; columns of ``docs`` that
@@ -127,9 +129,10 @@ def judge_quality(
         texts.select("host", "doc_id", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
-        .filter(F.col("n") >= min_line_texts)
+        .filter(F.col("n") >= min(min_line_texts, min_share_texts))
         .join(sizes, "host")
-        .filter(F.col("n") > max_line_share * F.col("n_texts"))
+        .filter((F.col("n") >= min_line_texts)
+                | (F.col("n") >= min_share_texts) & (F.col("n") > max_line_share * F.col("n_texts")))
         .select("host", "line", "first_id")
     )
     removed = (
