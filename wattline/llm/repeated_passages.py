@@ -79,7 +79,7 @@ def _seeds(window: int, seed: int, parts: int) -> Callable:
                 inner = np.repeat(first[g] - (np.cumsum(n) - n), n) + np.arange(n.sum())
                 rows.append((
                     int(part[g[0]]), T.pack(anchor[first[g]], 6), T.pack(ids[first[g]].view(_U)),
-                    T.pack(start[first[g]], 4), T.pack(n, 1), T.pack(content[inner], 5), b"",
+                    T.pack(start[first[g]], 4), T.pack(n, 1), T.pack(content[inner]), b"",
                 ))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int32() if k == 0 else pa.binary()) for k, c in enumerate(zip(*rows, strict=True))],
@@ -104,7 +104,7 @@ def _extend(group: pa.Table) -> pa.Table:
         shared = count[same] > 1
         anchor, doc, start, first, n = (x[shared] for x in (anchor, doc, start, first, n))
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        content = T.mix(np.repeat(anchor, n)) ^ read("windows", 5)[np.repeat(first, n) + step]
+        content = read("windows", 8)[np.repeat(first, n) + step]
         doc, start = np.repeat(doc, n), np.repeat(start, n) + step
         if len(doc):
             _, same = np.unique(content, return_inverse=True)
