@@ -82,8 +82,12 @@ def _sketch(ngram: int, trees: int, prefix: int) -> Callable:
 
 
 def _compare(threshold: float) -> Callable:
-    def compare(unit: pa.Table) -> pa.Table:
-        """Count the links of each text of a unit and connect those that are linked."""
+    def compare(key: tuple[pa.Scalar, ...], unit: pa.Table) -> pa.Table:
+        """Count the links of each text of a unit and connect those that are linked.
+
+        A unit of two different blocks counts only links between them, also if one has no text here.
+        """
+        _, low_block, high_block = (k.as_py() for k in key)
         node, copies, side = (unit.column(c).to_numpy() for c in ("node", "copies", "side"))
         sets = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in unit.column("grams")]
         size = np.array([len(s) for s in sets])
@@ -96,7 +100,7 @@ def _compare(threshold: float) -> Callable:
         rank = np.empty(len(gram), dtype=np.int64)
         rank[order] = np.arange(len(gram))
         last = np.repeat(np.append(new[1:], len(gram)), np.diff(np.append(new, len(gram))))
-        crossing = side.min() != side.max()
+        crossing = 0 <= low_block != high_block
         links, label = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
         begin = np.cumsum(size) - size
         for i in range(len(sets)):
