@@ -34,11 +34,16 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate class, and rows without a ``doc_id``."""
-    classes = near_duplicate_classes(docs.select("doc_id", "text"))
-    first = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.filter("doc_id is null"))
+    """Keep one row of each near-duplicate class: the smallest ``doc_id``, or any row if none has one."""
+    rows = stored(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+                              F.monotonically_increasing_id().alias("row")), "numbered")
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = (
+        classes.select(F.col("doc_id").alias("row"), "class_id").join(ids, "row")
+        .groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    )
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

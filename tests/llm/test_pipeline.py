@@ -25,3 +25,15 @@ def test_stages(spark, tmp_path):
     nothing = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, folder).count() == 0
+
+
+def test_rows_with_missing_or_shared_ids(spark):
+    def text(seed):
+        return " ".join(f"t{seed}x{k}" for k in range(80))
+
+    rows = [(None, text(1)), (None, text(1)), (None, "short"), (None, None), (7, text(2)), (7, text(3)), (7, "short"), (9, text(1))]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")
+    good = corpus_pipeline.quality(spark, docs, "")
+    assert sorted(r.text for r in good.collect()) == sorted([text(1)] * 3 + [text(2), text(3)])
+    left = corpus_pipeline.deduplicate(spark, good, "")
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(9, text(1)), (7, text(2)), (7, text(3))} and left.count() == 3

@@ -95,6 +95,7 @@ def judge_quality(
     min_line_texts: int = 20,
     min_share_texts: int = 5,
     min_kept_share: float = 0.5,
+    row: str | None = None,
 ) -> DataFrame:
     """Judge every document of ``docs`` (``doc_id``, ``text`` and the ``host`` column).
 
@@ -113,11 +114,12 @@ def judge_quality(
     boilerplate. The document with the smallest id keeps the line.
 
     Null and empty texts have no words and fail. A null host is a host of its
-    own. Repeated rows are judged alike, one row each; columns of ``docs`` that
+    own. With ``row``, a column that numbers the rows, the result has it too, as
+    ``row``. Repeated rows are judged alike, one row each; columns of ``docs`` that
     are not named here play no part.
     """
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit("")).alias("host"),
         "text",
@@ -153,7 +155,7 @@ def judge_quality(
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0).cast("long")))
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= min_kept_share * F.col("n_words")))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        .select(*["row"] * bool(row), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                 "n_removed_words", F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"))
     )
 
@@ -172,17 +174,20 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([block.rows.column("others"), text, removed], names=["others", "text", "removed_lines"])
 
 
-def apply_quality_rules(docs: DataFrame, **rules: object) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", **rules: object) -> DataFrame:
     """``docs`` without the documents that ``judge_quality`` rejects and without lines above the limit.
 
     All columns stay. Texts that lose a line also lose their blank lines; other
-    texts stay as they are. Rows without a ``doc_id`` are kept as they are.
+    texts stay as they are. Every row is judged by its own text, also where rows
+    share a ``doc_id``; those without one come after all others.
     """
-    verdicts = judge_quality(docs, **rules).filter("doc_id is not null").dropDuplicates(["doc_id"])
     names = docs.columns
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names if c != "text")).alias("others"), "text",
-                         F.col("doc_id").cast("long").alias("doc_id"))
-    judged = packed.join(verdicts.select("doc_id", "kept", "removed_lines"), "doc_id", "left")
-    left = judged.filter(F.coalesce("kept", F.lit(True))).select("others", "text", "removed_lines")
+                         F.col(host).alias("host"), F.monotonically_increasing_id().alias("row"))
+    packed = stored(packed, "numbered")
+    order = F.coalesce(F.col("others.doc_id").cast("long"), F.lit((1 << 63) - 1) - F.col("row"))
+    verdicts = judge_quality(packed.select("row", order.alias("doc_id"), "host", "text"), host="host", row="row", **rules)
+    judged = packed.join(verdicts.filter("kept").select("row", "removed_lines"), "row")
+    left = judged.select("others", "text", "removed_lines")
     out = left.mapInArrow(_without_lines, left.schema)
     return out.select(*(F.col("text") if c == "text" else F.col(f"others.`{c}`").alias(c) for c in names))
