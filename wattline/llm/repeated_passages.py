@@ -65,7 +65,8 @@ def _seeds(window: int, seed: int, parts: int) -> Callable:
             np.minimum.at(lowest, same, ids)
             known = ids > lowest[same]
             k, size = _runs(ids[known], start[known])
-            settled = T.pack(np.concatenate((ids[known][k].view(_U), start[known][k].astype(_U), size.astype(_U))))
+            ids_known = ids[known][k]
+            settled = T.pack(np.concatenate((ids_known.view(_U), start[known][k].astype(_U), size.astype(_U))))
             place, anchor = _anchors(words, at, window, seed)
             ids, start, content, place, anchor = (x[~known] for x in (ids, start, content, place, anchor))
             first, size = _runs(ids, start, place)
@@ -73,7 +74,8 @@ def _seeds(window: int, seed: int, parts: int) -> Callable:
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order], prepend=_U(parts + 1)))
             groups = np.split(order, cuts[1:]) if len(order) else []
-            rows = [(0, b"", b"", b"", b"", b"", settled)]
+            # Settled runs need no further comparison; those of each block go to a part of their own.
+            rows = [(int(T.mix(ids_known[:1].view(_U))[0] % _U(parts)), b"", b"", b"", b"", b"", settled)] if len(k) else []
             for g in groups:
                 n = size[g]
                 inner = np.repeat(first[g] - (np.cumsum(n) - n), n) + np.arange(n.sum())
