@@ -1,11 +1,10 @@
 """Remove passages that an earlier document already holds.
 
-Seed and extend. Every run of ``window`` words contains ``window - seed + 1``
+Every run of ``window`` words contains ``window - seed + 1``
 shorter runs, of which the one with the smallest hash is its anchor
 (winnowing), so equal passages always share an anchor. Documents meet on
-anchors; around an anchor that several of them hold, the match is extended
-word by word to both sides, as far as the windows that chose this anchor
-reach. Windows that match join up to maximal repeats.
+anchors; of an anchor that several of them hold, the windows that chose it are
+compared by their hashes. Windows that match join up to maximal repeats.
 
 Anchors are shuffled in packed groups of bounded size. A task first settles
 what repeats within its own texts, so a passage that a third of all documents
