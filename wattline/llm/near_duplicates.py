@@ -1,10 +1,8 @@
 """Join documents whose sets of word n-grams are similar.
 
-MinHash LSH forest. Every distinct text gets ``trees`` short signatures. Sorted,
-the signatures of a tree form a prefix trie in which similar texts share long
-prefixes. Prefixes are shortened until a pair at the similarity threshold shares
-one in some tree with the target probability; texts under one such prefix are
-candidates. Candidates that are connected form a family, and within families
+MinHash with fixed bands. Every distinct text gets ``trees`` short signatures, all
+of one length: the longest at which a pair at the similarity threshold shares a
+signature with the target probability. Texts that share one are candidates. Candidates that are connected form a family, and within families
 every pair is compared exactly, over all n-grams.
 
 Copies count once throughout and come back with their number. A family beyond
