@@ -7,16 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.collocations import mine_collocations
 from wattline.llm.curriculum import mix_sources, ranked_schedule
 from wattline.llm.decontamination import find_benchmark_passages
 from wattline.llm.language_mixture import infer_languages, learn_languages
 from wattline.llm.near_duplicates import near_duplicate_classes
+from wattline.llm.odd_sketches import near_copy_components
 from wattline.llm.quality_rules import judge_quality
 from wattline.llm.repeated_passages import remove_repeated_passages
 from wattline.llm.secrets import find_secrets
+from wattline.llm.storage import stored
 from wattline.llm.token_spans import count_tokens, load_ranks
 from wattline.llm.toxicity import score_toxicity, train_toxicity
 from wattline.llm.url_rules import judge_urls
+from wattline.llm.vector_codes import compress_vectors
+from wattline.operators.joins import join_null_safe, lookup_side
 
 # Host, path and verdict of the rules for crawled pages.
 URL_RULES = [
@@ -119,3 +124,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         _digest(F.array_join("items", ",")).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding in hex digits, its error and that of its label, and a digest of the codebooks."""
+    found = compress_vectors(_table(spark, folder, "embeddings"), keep=["vec_id", "label"])
+    rows = stored(found.rows, "codes")
+    labels = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    books = F.lit(",".join(map(str, found.codebooks.ravel().tolist())))
+    return join_null_safe(rows, lookup_side(labels), ["label"]).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", _digest(books).alias("codebooks_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near copies of every document, of which the one with the smallest id is kept."""
+    found = near_copy_components(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most above chance."""
+    return mine_collocations(_table(spark, folder, "documents"))
