@@ -3,7 +3,10 @@
 import random
 import re
 
-from wattline.llm.odd_sketches import most_different_bits, near_copy_components
+import numpy as np
+from pyspark.sql import functions as F
+
+from wattline.llm.odd_sketches import _odd_sketches, most_different_bits, near_copy_components
 
 
 def shingles(text, n=4):
@@ -67,16 +70,18 @@ def test_long_text_and_empty_table(spark):
     assert found(spark, []) == []
 
 
-def test_sketches_settle_pairs():
-    rng = random.Random(2)
-    most = most_different_bits(0.8, 140)
+def test_sketches_settle_pairs(spark):
+    """The bound holds for sets just similar enough and tells them from less similar ones."""
+    rng = np.random.default_rng(5)
+    for size in (20, 300, 3000, 30000):
+        bound = spark.range(1).select(most_different_bits(F.lit(2.0 * size), 0.8)).first()[0]
 
-    def different(similarity):
-        flipped = set()
-        for _ in range(140):
-            if rng.random() > similarity:
-                for bit in (rng.randrange(512), rng.randrange(512)):
-                    flipped ^= {bit}
-        return len(flipped)
+        def different(similarity, size=size):
+            common = round(2 * size * similarity / (1 + similarity))
+            gram = rng.integers(0, 1 << 64, 2 * size - common, dtype=np.uint64)
+            pair = np.concatenate((np.sort(gram[:size]), np.sort(gram[size - common :])))
+            a, b = _odd_sketches(pair, np.array([0, size, 2 * size]))
+            return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
 
-    assert max(different(0.8) for _ in range(5000)) <= most < min(different(0.3) for _ in range(1000))
+        assert max(different(0.8) for _ in range(300)) <= bound
+        assert size < 100 or min(different(0.6) for _ in range(100)) > bound

@@ -1,15 +1,17 @@
 """Group documents with nearly the same word shingles, by odd sketches.
 
-Every distinct text gets MinHash samples. Bands of them name buckets, and texts that
-share a bucket are candidates. The same samples are folded into an odd sketch: a bitmap
-in which every sample flips one bit, so the bits in which two sketches differ count the
-samples in which the texts differ. That settles most false candidates with a few XORs
-and bit counts. Pairs that pass are confirmed on their full sets of shingles.
-
-Components need no list of all similar pairs. Texts are first compared with two hubs of
-each bucket, the smallest and the greatest. That joins large groups of near copies with
-about one comparison per text. In buckets that still hold several components, texts
-outside the largest are then compared with all texts of other components.
+Every distinct text gets MinHash values. Bands of them name buckets, and texts that share
+a bucket are candidates. A larger number of MinHash samples, the smallest shingle of each
+range of hashes, is folded into an odd sketch: a bitmap in which every sample flips one
+bit, so the bits in which two sketches differ count the samples in which the texts differ.
+That settles most false candidates with a few XORs and bit counts. Pairs that pass are
+confirmed on their full sets of shingles.
+
+Components need no list of all similar pairs. The hub of a bucket is the text
+that meets most others over all its buckets: of a group of near copies, the one most like
+all of them. A text is first compared with a few hubs of its buckets, which joins most of
+such a group with a few comparisons per text. In buckets that still hold several components,
+texts outside the largest are then compared with all texts of other components.
 """
 
 from __future__ import annotations
@@ -27,22 +29,28 @@ from wattline.llm.components import connected_components
 from wattline.llm.storage import stored
 from wattline.operators.joins import lookup_side
 
-_SKETCH_WORDS = 8
+_SAMPLES_BITS = 10
+_SAMPLES = 1 << _SAMPLES_BITS
+_SKETCH_WORDS = 16
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 _LOOKUP_ROWS = 500_000
+_HUBS = 3
 _U = np.uint64
 
 
-def most_different_bits(threshold: float, samples: int, deviations: float = 4.5) -> int:
-    """Bits in which the sketches of two texts differ at most, if their similarity is ``threshold``.
+def most_different_bits(sizes: Column, similarity: float, deviations: float = 4.5) -> Column:
+    """Bits in which the sketches of two sets of this ``similarity`` differ at most; ``sizes`` is the sum of their sizes.
 
     ``deviations`` is the margin in standard deviations; 4.5 leave out 3 such pairs in a million.
     """
-    flips, stay = 2 * samples * (1 - threshold), 1 - 2 / _SKETCH_BITS
-    expected = _SKETCH_BITS / 2 * (1 - stay**flips)
-    from_samples = 2 * stay**flips * sqrt(samples * threshold * (1 - threshold))
-    from_bits = sqrt(max(0.0, flips - expected))
-    return int(expected + deviations * sqrt(from_samples**2 + from_bits**2)) + 1
+    union = sizes / (1 + similarity)
+    used = _SAMPLES * (1 - F.exp(-union / _SAMPLES))
+    flips = 2 * (_SAMPLES * (1 - F.exp(-sizes / (2 * _SAMPLES))) - similarity * used)
+    stay = F.pow(F.lit(1 - 2 / _SKETCH_BITS), flips)
+    expected = _SKETCH_BITS / 2 * (1 - stay)
+    # Small sets are sampled whole, so only the folding is left to chance.
+    from_samples = 4 * stay * stay * used * similarity * (1 - similarity) * (1 - used / union)
+    return expected + 1 + deviations * F.sqrt(F.greatest(from_samples + flips - expected, F.lit(0.0)))
 
 
 def _shingles(block: T.Block, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +69,19 @@ def _shingles(block: T.Block, n: int) -> tuple[np.ndarray, np.ndarray]:
     return gram[first], np.searchsorted(doc[first], np.arange(len(count) + 1))
 
 
+def _odd_sketches(gram: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Fold each set's samples, the smallest shingle in each of ``_SAMPLES`` equal ranges, into a bitmap.
+
+    The shingles of a text come in order, so its samples are those that open a range.
+    """
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = doc << _SAMPLES_BITS | (gram >> _U(64 - _SAMPLES_BITS)).astype(np.int64)
+    opens = np.diff(place, prepend=-1) != 0
+    bit = (doc[opens] * _SKETCH_BITS + (T.mix(gram[opens]) % _U(_SKETCH_BITS)).astype(np.int64))
+    odd = np.bincount(bit, minlength=(len(bounds) - 1) * _SKETCH_BITS).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view("<i8").reshape(-1, _SKETCH_WORDS)
+
+
 def _nodes(gram: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A hash of each set; null for an empty one."""
     size = np.diff(bounds)
@@ -79,12 +100,10 @@ def _sketches(n: int, bands: int, rows: int) -> Callable:
             gram, bounds = _shingles(block, n)
             size = np.diff(bounds)
             some = np.flatnonzero(size)
-            first, each = bounds[some], np.arange(len(some))
-            keys, odd = np.zeros((len(some), bands), dtype=_U), np.zeros((len(some), _SKETCH_WORDS), dtype=_U)
+            first, keys = bounds[some], np.zeros((len(some), bands), dtype=_U)
             for k, factor in enumerate(factors if len(some) else []):
                 sample = T.mix(np.minimum.reduceat(gram * factor, first) + _U(k))
                 keys[:, k // rows] = T.mix(keys[:, k // rows] * _U(31) + sample)
-                odd[each, (sample >> _U(6)) % _U(_SKETCH_WORDS)] ^= _U(1) << (sample & _U(63))
             filled = np.concatenate(([0], np.cumsum(size > 0)))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -92,7 +111,7 @@ def _sketches(n: int, bands: int, rows: int) -> Callable:
                     _nodes(gram, bounds),
                     pa.array(size),
                     T.lists(keys.view(np.int64).ravel(), filled * bands),
-                    T.lists(odd.view(np.int64).ravel(), filled * _SKETCH_WORDS),
+                    T.lists(_odd_sketches(gram, bounds)[some].ravel(), filled * _SKETCH_WORDS),
                 ],
                 names=["doc_id", "node", "n_shingles", "keys", "odd"],
             )
@@ -110,11 +129,13 @@ def _sets(n: int) -> Callable:
     return sets
 
 
-def _plausible(most: int, percent: int) -> Column:
+def _plausible(percent: int) -> Column:
     """Whether sizes and sketches of two texts allow a link."""
     different = sum((F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(_SKETCH_WORDS)), F.lit(0))
     sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-    return sizes & (different <= most)
+    # The bound for the largest text that could match is at hand and settles most pairs.
+    return sizes & (different <= F.col("most_a")) & (
+        different <= most_different_bits(F.col("n_shingles_a") + F.col("n_shingles_b"), percent / 100))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -125,21 +146,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
-def _across_components(members: DataFrame, known: DataFrame, links: DataFrame, most: int, percent: int) -> DataFrame:
+def _across_components(members: DataFrame, known: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Candidates in one bucket that ``links`` leave in different components."""
     labels = connected_components(links)
     placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     parts = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
         F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
     mixed = placed.join(parts.filter("labels > 1").select("key", "largest"), "key").join(known, "node")
-    mixed = stored(mixed.select("key", "largest", "node", "label", "n_shingles", "odd"), "mixed")
-    left, right = (mixed.select("key", "largest", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "odd", "n_shingles")))
+    mixed = stored(mixed.select("key", "largest", "node", "label", "n_shingles", "odd", "most"), "mixed")
+    left, right = (mixed.select("key", "largest", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "odd", "n_shingles", "most")))
                    for x in "ab")
     return (
         left.filter("label_a != largest").join(right.drop("largest"), "key")
         .filter((F.col("label_a") != F.col("label_b"))
                 & ((F.col("label_b") == F.col("largest")) | (F.col("node_a") < F.col("node_b")))
-                & _plausible(most, percent))
+                & _plausible(percent))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     )
 
@@ -167,23 +188,27 @@ def near_copy_components(docs: DataFrame, shingle: int = 4, percent: int = 80, b
         "nodes",
     )
     buckets = nodes.select("node", F.explode("keys").alias("key"))
-    hubs = buckets.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
-    members = stored(buckets.join(lookup_side(stored(hubs, "hubs"), _LOOKUP_ROWS), "key"), "members")
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = stored(buckets.join(lookup_side(stored(shared, "shared"), _LOOKUP_ROWS), "key"), "members")
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
     crowded = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    known = stored(crowded.select("node", "doc_id", "n_shingles", "odd"), "known")
+    most = most_different_bits(F.col("n_shingles") * (1 + 100 / percent), percent / 100)
+    known = stored(crowded.select("node", "doc_id", "n_shingles", "odd", most.alias("most")), "known")
     first_ids, known = known.select("doc_id"), lookup_side(known.drop("doc_id"), _LOOKUP_ROWS)
 
-    most = most_different_bits(percent / 100, bands * rows)
-    sides = [known.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", "odd"))) for x in "ab"]
-    stars = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a != b").distinct()
-    stars = stars.join(sides[0], "a").join(sides[1], "b").filter(_plausible(most, percent)).select("a", "b")
+    sides = [known.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", "odd", "most"))) for x in "ab"]
+    near = members.join(hubs, "key").filter("node != hub.node").groupBy("node").agg(
+        F.slice(F.sort_array(F.collect_set("hub"), asc=False), 1, _HUBS)["node"].alias("hubs"))
+    stars = near.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))
+    stars = stars.join(sides[0], "a").join(sides[1], "b").filter(_plausible(percent)).select("a", "b")
     # Sets are made only for texts that have candidates, from one document each.
     again = texts.join(lookup_side(first_ids.distinct(), _LOOKUP_ROWS).withColumnRenamed("doc_id", "first_id"),
                        F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = again.mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"])
     sets = stored(sets, "sets")
     links = stored(_confirmed(stars, sets, percent), "links")
-    more = stored(_confirmed(_across_components(members, known, links, most, percent), sets, percent), "links")
+    more = stored(_confirmed(_across_components(members, known, links, percent), sets, percent), "links")
     labels = connected_components(links.unionByName(more))
     named = nodes.select("node", F.col("doc_id").alias("first_id")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
