@@ -1,6 +1,11 @@
 """The corpus pipeline on made-up documents."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import corpus_pipeline
+from wattline.llm.storage import numbered
+from wattline.session import checkpoint_root
 
 
 def test_stages(spark, tmp_path):
@@ -37,3 +42,25 @@ def test_rows_with_missing_or_shared_ids(spark):
     assert sorted(r.text for r in good.collect()) == sorted([text(1)] * 3 + [text(2), text(3)])
     left = corpus_pipeline.deduplicate(spark, good, "")
     assert {(r.doc_id, r.text) for r in left.collect()} == {(9, text(1)), (7, text(2)), (7, text(3))} and left.count() == 3
+
+
+def test_only_the_output_stays(spark, tmp_path):
+    """Also with columns whose names need quotes or clash with those of the result."""
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    words = " ".join(f"t{k}" for k in range(80))
+    docs = spark.createDataFrame([(k, f"{k} {words} {k}", "a", "x", "y") for k in range(5)],
+                                 "doc_id long, text string, source string, `a.b` string, Position string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "a b")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    before = set(root.iterdir())
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert [p.name.rsplit("-", 1)[0] for p in set(root.iterdir()) - before] == ["source-mixing"]
+    assert {r["a.b"] for r in out.collect()} == {"x"} and out.columns[-2:] == ["position", "taken"]
+
+
+def test_row_numbers_stay(spark, tmp_path):
+    spark.range(1000).repartition(7).write.parquet(str(tmp_path / "t"))
+    for table in (spark.read.parquet(str(tmp_path / "t")), spark.range(1000).filter("id >= 0"), spark.range(0)):
+        rows = numbered(table, "n.o")
+        one, two = (dict(map(tuple, rows.repartition(k).collect())) for k in (3, 5))
+        assert one == two and len(set(one.values())) == len(one) == table.count()

@@ -119,7 +119,7 @@ def mix_sources(
     """
     order = F.xxhash64("doc_id")
     sized = docs.select(
-        F.struct(*keep).alias("doc"), _key("source").alias("key"), order.alias("order"),
+        F.struct(*(F.col(f"`{c}`") for c in keep)).alias("doc"), _key("source").alias("key"), order.alias("order"),
         F.shiftrightunsigned(order, 64 - _RANGES_BITS).alias("range"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )

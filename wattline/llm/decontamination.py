@@ -155,7 +155,7 @@ def find_benchmark_passages(
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter(F.length("text") > 0)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size * 2 // block_bytes + 1 if size > block_bytes else 1
-    rows = docs.select(F.struct(*keep).alias("doc"), "text")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("doc"), "text")
     schema = widened(rows, "n_words long, hit_words array<int>, items array<string>")
     out = rows.select(
         "*", F.lit(0).cast("long").alias("n_words"),

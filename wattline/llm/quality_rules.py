@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm import texts as T
-from wattline.llm.storage import stored
+from wattline.llm.storage import numbered, stored
 
 _SYMBOLS = T.byte_table(lambda b: b in b"#*$%&|<>")
+_ROW = "number of the row"
 _FEATURES = (
     "row long, doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long,"
     " n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<int>"
@@ -182,9 +183,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", **rules: object)
     share a ``doc_id``; those without one come after all others.
     """
     names = docs.columns
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names if c != "text")).alias("others"), "text",
-                         F.col(host).alias("host"), F.monotonically_increasing_id().alias("row"))
-    packed = stored(packed, "numbered")
+    packed = numbered(docs, _ROW).select(
+        F.struct(*(F.col(f"`{c}`") for c in names if c != "text")).alias("others"), "text", F.col(host).alias("host"), F.col(_ROW).alias("row"))
     order = F.coalesce(F.col("others.doc_id").cast("long"), F.lit((1 << 63) - 1) - F.col("row"))
     verdicts = judge_quality(packed.select("row", order.alias("doc_id"), "host", "text"), host="host", row="row", **rules)
     judged = packed.join(verdicts.filter("kept").select("row", "removed_lines"), "row")
