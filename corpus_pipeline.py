@@ -4,7 +4,8 @@ Each stage takes the session, the documents its predecessor kept and the folder
 tables, and returns documents with the same columns; the last adds when and how
 much of each to train on. ``run`` writes every stage as Parquet under
 ``spark.checkpoint.dir`` and reads it back, so a lost executor costs at most the
-stage at hand. Columns other than ``doc_id``, ``text`` and ``source`` pass through;
+stage at hand. What a stage has read or made on the way is deleted once its output is
+written; only the last output stays. Columns other than ``doc_id``, ``text`` and ``source`` pass through;
 ``n_chars``, where present, follows the text.
 """
 
@@ -19,7 +20,7 @@ from wattline.llm.near_duplicates import near_duplicate_classes
 from wattline.llm.quality_rules import apply_quality_rules
 from wattline.llm.queries import SOURCE_TILTS, SOURCE_WEIGHTS
 from wattline.llm.secrets import redact_secrets
-from wattline.llm.storage import stored
+from wattline.llm.storage import drop_tables, numbered, recorded_tables, stored
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each near-duplicate class: the smallest ``doc_id``, or any row if none has one."""
-    rows = stored(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-                              F.monotonically_increasing_id().alias("row")), "numbered")
+    number = "number of the row"
+    rows = numbered(docs, number).select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(number).alias("row"))
     classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     ids = rows.select("row", F.col("doc.doc_id").alias("id"))
     first = (
@@ -64,7 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Adds ``position`` (training progress, 0 to 1) and ``taken`` (words to take);
     they replace columns of these names.
     """
-    keep = [c for c in docs.columns if c not in ("position", "taken")]
+    keep = [c for c in docs.columns if c.lower() not in ("position", "taken")]
     mixed = mix_sources(docs, ranked_schedule(docs, SOURCE_WEIGHTS, SOURCE_TILTS), keep=keep)
     return mixed.select("doc", F.explode("uses").alias("use")).select("doc.*", "use.*").orderBy("position", "doc_id")
 
@@ -81,6 +82,10 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before: list[str] = []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with recorded_tables() as tables:
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        drop_tables(spark, before + tables[:-1])
+        before = tables[-1:]
     return docs
