@@ -2,6 +2,14 @@
 
 from pyspark.sql import types as T
 
+_TYPES = {"long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(), "timestamp": T.TimestampType()}
+
+
+def columns(text: str) -> T.StructType:
+    """Schema from ``"name type, name type"``, without a running session."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in map(str.split, text.split(","))])
+
+
 # Envelope of a message in a log topic: one delivered message per row.
 ENVELOPE = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -37,6 +45,15 @@ POINT = T.StructType([
     T.StructField("power_cons", T.DoubleType()),
 ])
 
+# Results of normalizing raw lines and of pricing readings.
+OUTCOME = columns(
+    "seq long, status string, reason string, timestamp long, sensor_id long, V double, I double,"
+    " sensor_name string, room string, lat double, lon double, value string")
+POWER_RECORD = columns(
+    "seq long, timestamp long, sensor_id string, sensor_name string, room string, lat double, lon double,"
+    " V double, I double, Pkw double, price double, power_cons double")
+PROTOCOL_LINE = columns("seq long, sensor_id string, time_ms long, series string, line string")
+
 ARCHIVE_LINE = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.points import upsert_points
 from ..plans.queries import NORMALIZE_COLUMNS, POINT_COLUMNS, POWER_RECORD_COLUMNS
 from ..plans.store import compact, read_store
+from ..schemas import ENVELOPE, OUTCOME, POINT, POWER_RECORD, PROTOCOL_LINE
 from ..session import run_folder
 from ..sources import tables as T
 from ..sources.topics import read_topic_stream, read_written_topic
 from . import jobs
-from .tables import read_keyed
+from .tables import BATCH, read_batches, read_keyed
 
 
 def _run(spark: SparkSession, purpose: str) -> jobs.StreamRun:
@@ -29,7 +30,7 @@ def stream_normalize_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, "stream-normalize")
     raw = read_topic_stream(spark, base_dir, "raw_readings")
     jobs.normalize_stream(spark, raw, T.sensor_catalog(spark, base_dir), run).awaitTermination()
-    return spark.read.parquet(run.out("outcomes")).select(*NORMALIZE_COLUMNS)
+    return read_batches(spark, run.out("outcomes"), OUTCOME).select(*NORMALIZE_COLUMNS)
 
 
 def stream_pricing_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,14 +39,14 @@ def stream_pricing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ticks = read_topic_stream(spark, base_dir, "price_ticks")
     jobs.pricing_stream(spark, norm, ticks, run).awaitTermination()
     jobs.release_records(spark, run)
-    return spark.read.parquet(run.out("records")).select(*POWER_RECORD_COLUMNS)
+    return read_batches(spark, run.out("records"), POWER_RECORD).select(*POWER_RECORD_COLUMNS)
 
 
 def stream_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, "stream-load")
     msgs = read_topic_stream(spark, base_dir, "power_messages")
     jobs.load_stream(spark, msgs, run).awaitTermination()
-    return spark.read.parquet(run.out("points")).select(*POINT_COLUMNS)
+    return read_batches(spark, run.out("points"), POINT).select(*POINT_COLUMNS)
 
 
 def stream_end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,14 +69,14 @@ def stream_topic_chain_job(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.release_records(spark, pricing)
     priced = read_written_topic(spark, pricing.out("power_topic"), "power_messages")
     jobs.load_stream(spark, priced, loading).awaitTermination()
-    return upsert_points(spark.read.parquet(loading.out("points"))).select(*POINT_COLUMNS)
+    return upsert_points(read_batches(spark, loading.out("points"), POINT)).select(*POINT_COLUMNS)
 
 
 def stream_line_protocol_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Power messages as line protocol for a time-series database, written as they arrive."""
     run = _run(spark, "stream-lines")
     jobs.line_protocol_stream(spark, read_topic_stream(spark, base_dir, "power_messages"), run).awaitTermination()
-    return spark.read.parquet(run.out("lines")).select("seq", "sensor_id", "time_ms", "series", "line")
+    return read_batches(spark, run.out("lines"), PROTOCOL_LINE).drop(BATCH)
 
 
 def stream_latest_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,18 +91,18 @@ def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, "stream-reject-counts")
     raw = read_topic_stream(spark, base_dir, "raw_readings")
     jobs.reject_counts_stream(spark, raw, T.sensor_catalog(spark, base_dir), run).awaitTermination()
-    return read_keyed(spark, run.out("counts"), jobs.REJECT_COUNT_SCHEMA).select("hour_start", "reason", "rejects")
+    return jobs.read_reject_counts(spark, run).select("hour_start", "reason", "rejects")
 
 
 def stream_dedupe_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, "stream-dedupe")
     raw = read_topic_stream(spark, base_dir, "raw_readings")
     jobs.dedupe_stream(raw, run).awaitTermination()
-    return spark.read.parquet(run.out("messages")).select("seq", "key", "value", "event_time", "publish_time")
+    return read_batches(spark, run.out("messages"), ENVELOPE).drop(BATCH)
 
 
 def stream_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, "stream-consumption")
     pts = read_topic_stream(spark, base_dir, "power_points")
     jobs.consumption_stream(pts, run).awaitTermination()
-    return spark.read.parquet(run.out("windows"))
+    return spark.read.schema(jobs.WINDOW_SCHEMA).parquet(run.out("windows"))
