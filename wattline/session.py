@@ -24,7 +24,7 @@ RECOMMENDED_CONF = {
     # Let adaptive execution size shuffle partitions from a generous start.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Streams remember every message they passed on; keep that on disk, not in memory.
+    # Streaming aggregates keep their open windows on disk, not in memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Python tasks import wattline from where the application has it; a cluster
