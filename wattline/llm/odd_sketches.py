@@ -33,7 +33,7 @@ _SAMPLES_BITS = 10
 _SAMPLES = 1 << _SAMPLES_BITS
 _SKETCH_WORDS = 16
 _SKETCH_BITS = 64 * _SKETCH_WORDS
-_LOOKUP_ROWS = 500_000
+_LOOKUP_ROWS = 200_000
 _HUBS = 3
 _U = np.uint64
 
@@ -153,15 +153,17 @@ def _across_components(members: DataFrame, known: DataFrame, links: DataFrame, p
     parts = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
         F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
     mixed = placed.join(parts.filter("labels > 1").select("key", "largest"), "key").join(known, "node")
-    mixed = stored(mixed.select("key", "largest", "node", "label", "n_shingles", "odd", "most"), "mixed")
-    left, right = (mixed.select("key", "largest", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "odd", "n_shingles", "most")))
-                   for x in "ab")
+    mixed = stored(mixed.select("key", "largest", "node", "label", "n_shingles", "odd", "most", "keys"), "mixed")
+    sides = [c for c in mixed.columns if c not in ("key", "largest")]
+    left, right = (mixed.select("key", "largest", *(F.col(c).alias(f"{c}_{x}") for c in sides)) for x in "ab")
     return (
         left.filter("label_a != largest").join(right.drop("largest"), "key")
         .filter((F.col("label_a") != F.col("label_b"))
                 & ((F.col("label_b") == F.col("largest")) | (F.col("node_a") < F.col("node_b")))
-                & _plausible(percent))
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+                & _plausible(percent)
+                # Two texts may share several buckets; the first of them counts.
+                & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
 
 
@@ -194,7 +196,7 @@ def near_copy_components(docs: DataFrame, shingle: int = 4, percent: int = 80, b
     hubs = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
     crowded = nodes.join(members.select("node").distinct(), "node", "left_semi")
     most = most_different_bits(F.col("n_shingles") * (1 + 100 / percent), percent / 100)
-    known = stored(crowded.select("node", "doc_id", "n_shingles", "odd", most.alias("most")), "known")
+    known = stored(crowded.select("node", "doc_id", "n_shingles", "odd", "keys", most.alias("most")), "known")
     first_ids, known = known.select("doc_id"), lookup_side(known.drop("doc_id"), _LOOKUP_ROWS)
 
     sides = [known.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", "odd", "most"))) for x in "ab"]
