@@ -4,7 +4,8 @@
 
 TABLES_DIR holds the ``<table>.parquet`` inputs; the result is written to
 OUT_DIR as Parquet. Extra ``name=value`` pairs are passed to the query as
-keyword parameters (integers and decimals are converted).
+keyword parameters. Integers and decimals are converted; a parameter that takes
+several texts gets them split at commas, as in ``sensor_ids=17,18``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ def _value(text: str):
     return text
 
 
+def parameters(query, pairs: list[str]) -> dict:
+    """Keyword arguments of ``query`` from ``name=value`` texts."""
+    kinds = inspect.signature(query).parameters
+    values = dict(p.split("=", 1) for p in pairs)
+    return {k: v.split(",") if k in kinds and "Iterable[str]" in str(kinds[k].annotation) else _value(v)
+            for k, v in values.items()}
+
+
 def available() -> dict:
     found = {}
     for module in (batch_queries, stream_queries):
@@ -41,9 +50,10 @@ def main(argv: list[str]) -> int:
         print("queries:", ", ".join(sorted(available())))
         return 2
     name, tables, out, *params = argv
-    kwargs = dict(p.split("=", 1) for p in params)
+    query = available()[name]
+    kwargs = parameters(query, params)
     spark = build_session(app_name=f"wattline-{name}")
-    df = available()[name](spark, tables, **{k: _value(v) for k, v in kwargs.items()})
+    df = query(spark, tables, **kwargs)
     df.write.mode("overwrite").parquet(out)
     return 0
 
