@@ -63,8 +63,8 @@ def power_records(priced: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def to_points(records: DataFrame) -> DataFrame:
-    """Flat time-series points: measurement, time in ms, three tags, four fields, ``seq``.
+def to_points(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Flat time-series points: measurement, time in ms, three tags, four fields, ``seq`` and ``keep``.
 
     Position and price are dropped, as the point store keeps only these.
     """
@@ -74,6 +74,7 @@ def to_points(records: DataFrame) -> DataFrame:
         *[F.col(c).cast("string").alias(c) for c in POINT_TAGS],
         *[F.col(c).cast("double").alias(c) for c in POINT_FIELDS],
         "seq",
+        *keep,
     )
 
 

@@ -13,15 +13,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.json_codec import encode_object
+from ..functions.timeparts import utc_day_of_timestamp
 from ..operators import archive as arc
 from ..operators import codec, power
 from ..operators.messages import one_per_seq
 from ..operators.normalize import ACCEPTED, REJECTED, classify, normalize
 from ..operators.points import line_protocol, upsert_points
-from ..schemas import NORMALIZED_FIELDS, POWER_FIELDS
+from ..schemas import NORMALIZED_FIELDS, POINT, POWER_FIELDS
 from .readings import as_points, end_to_end_points
+from .hourly import refresh_hours
+from .sample_store import load_and_shrink
 from .store import merge_into_store, read_store, with_date
 
 TIMES = ["event_time", "publish_time"]
@@ -113,6 +117,38 @@ def run_merge_points(spark: SparkSession, store_path: str, incoming: DataFrame)
     return merge_into_store(spark, store_path, incoming, rule="incoming")
 
 
+def run_store_upkeep(spark: SparkSession, messages: DataFrame, out_dir: str, keep_days: int = 3,
+                     width_s: int = 60) -> dict[str, str]:
+    """Every night's upkeep in turn: load the points published that UTC day, then shrink the dates that are due.
+
+    The messages are decoded once and stored by publish day, so each night reads its own
+    folder. A rerun over the same messages passes over the dates that its last night wrote.
+    """
+    paths = {k: f"{out_dir}/{k}" for k in ("incoming", "samples")}
+    decoded = codec.decode_power_messages(messages).where(F.col("reason").isNull())
+    published = power.to_points(decoded, keep=["publish_time"])
+    (published.withColumn("run", utc_day_of_timestamp(F.col("publish_time"))).drop("publish_time")
+     .write.mode("overwrite").partitionBy("run").parquet(paths["incoming"]))
+    schema = T.StructType([*POINT.fields, T.StructField("run", T.DateType())])
+    incoming = spark.read.schema(schema).parquet(paths["incoming"])
+    last = None
+    for night in sorted(r[0] for r in messages.select(utc_day_of_timestamp(F.col("publish_time"))).distinct().collect()):
+        load_and_shrink(spark, paths["samples"], incoming.where(F.col("run") == F.lit(night)).drop("run"),
+                        night, last, keep_days, width_s)
+        last = night
+    return paths
+
+
+def run_refresh_rollups(spark: SparkSession, store_path: str, hourly_path: str, incoming: DataFrame) -> DataFrame:
+    """Merge new points into the store and bring the hourly table up to date on the dates they touch.
+
+    Returns the whole hourly table with the values from before the load beside it. A
+    repeated load computes the same dates again, with the same result.
+    """
+    merged = merge_into_store(spark, store_path, incoming, rule="incoming")
+    return refresh_hours(spark, hourly_path, merged)
+
+
 def run_reprice_corrections(spark: SparkSession, corrections: DataFrame, accepted: DataFrame,
                             store_path: str) -> DataFrame:
     """Rewrite stored points whose reading was priced live, at the event-time price.
@@ -131,4 +167,5 @@ def run_reprice_corrections(spark: SparkSession, corrections: DataFrame, accepte
 __all__ = [
     "run_normalize_job", "run_pricing_job", "run_load_points_job", "run_end_to_end_job",
     "run_archive_backfill_job", "run_line_protocol_export", "run_merge_points", "run_reprice_corrections",
+    "run_store_upkeep", "run_refresh_rollups",
 ]

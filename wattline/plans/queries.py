@@ -20,8 +20,13 @@ from ..operators.joins import lookup_side
 from ..operators.live_price import with_live_price
 from ..operators.normalize import ACCEPTED, REJECTED, UNKNOWN_SENSOR
 from ..schemas import SERIES_KEY
+from ..session import run_folder
 from ..sources import tables as T
+from . import jobs
+from .hourly import write_hours
 from .readings import end_to_end_points, latest_reading_per_second, priced_records
+from .sample_store import SAMPLE_COLUMNS, read_samples
+from .store import append_points, read_store
 
 NORMALIZE_COLUMNS = ["seq", "status", "reason", "timestamp", "sensor_id", "V", "I",
                      "sensor_name", "room", "lat", "lon", "value"]
@@ -390,6 +395,20 @@ def downsample_points_job(spark: SparkSession, base_dir: str, keep_days: int = 7
         *SERIES_KEY, "time_ms", "width_s", "samples", "V", "I", "Pkw", "energy_kwh", "power_cons")
 
 
+def store_upkeep_job(spark: SparkSession, base_dir: str, keep_days: int = 3, width_s: int = 60) -> DataFrame:
+    """The long-term store after every night's upkeep: recent points, and one row per series and minute before."""
+    paths = jobs.run_store_upkeep(spark, T.power_messages(spark, base_dir), run_folder(spark, "upkeep"), keep_days, width_s)
+    return read_samples(spark, paths["samples"]).select(*SAMPLE_COLUMNS)
+
+
+def refresh_rollups_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly consumption after new power messages are loaded, beside its values before."""
+    out = run_folder(spark, "hourly")
+    append_points(_kept(spark, base_dir), f"{out}/points")
+    write_hours(read_store(spark, f"{out}/points"), f"{out}/hours")
+    return jobs.run_refresh_rollups(spark, f"{out}/points", f"{out}/hours", _loaded_points(spark, base_dir))
+
+
 def retag_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored points under the catalog's current tags, so that a correction does not split a history."""
     return upkeep.retag_points(T.power_points(spark, base_dir), T.sensor_catalog(spark, base_dir)).select(*POINT_COLUMNS)
