@@ -24,6 +24,7 @@ from ..operators.normalize import ACCEPTED, REJECTED, classify, normalize
 from ..operators.points import line_protocol, upsert_points
 from ..schemas import NORMALIZED_FIELDS, POINT, POWER_FIELDS
 from .readings import as_points, end_to_end_points
+from ..sources.topics import Topic, publish
 from .hourly import refresh_hours
 from .sample_store import load_and_shrink
 from .store import merge_into_store, read_store, with_date
@@ -38,23 +39,27 @@ def _messages(df: DataFrame, key: Column, fields: Sequence[str]) -> DataFrame:
     return df.select("seq", key.cast("string").alias("key"), encode_object(fields).alias("value"), *TIMES)
 
 
-def run_normalize_job(spark: SparkSession, raw: DataFrame, catalog: DataFrame, out_dir: str) -> dict[str, str]:
-    """Outcomes table, accepted readings as normalized JSON messages, and the reject log."""
+def run_normalize_job(spark: SparkSession, raw: DataFrame, catalog: DataFrame, out_dir: str,
+                      topic: Topic | None = None) -> dict[str, str]:
+    """Outcomes table, accepted readings as normalized JSON messages, and the reject log.
+
+    The messages go to ``topic``, or to the folder ``norm_topic``.
+    """
     paths = {k: f"{out_dir}/{k}" for k in ("outcomes", "norm_topic", "rejects")}
     normalize(raw, catalog).write.mode("overwrite").parquet(paths["outcomes"])
     outcomes = spark.read.parquet(paths["outcomes"])
     accepted = outcomes.where(F.col("status") == ACCEPTED)
-    _messages(accepted, F.lit(None), NORMALIZED_FIELDS).write.mode("overwrite").parquet(paths["norm_topic"])
+    publish(_messages(accepted, F.lit(None), NORMALIZED_FIELDS), topic or Topic({"path": paths["norm_topic"]}))
     outcomes.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
     return paths
 
 
 def run_pricing_job(spark: SparkSession, norm: DataFrame, ticks: DataFrame, out_dir: str,
-                    partitions: int | None = None) -> dict[str, str]:
+                    partitions: int | None = None, topic: Topic | None = None) -> dict[str, str]:
     """Power records, keyed power JSON messages hash-partitioned by sensor, and rejected messages.
 
     Messages of one sensor share a partition: one of ``partitions``, or of the
-    session's shuffle partitions.
+    session's shuffle partitions. They go to ``topic``, or to the folder ``power_topic``.
     """
     paths = {k: f"{out_dir}/{k}" for k in ("decoded", "records", "power_topic", "rejects")}
     codec.decode_normalized_messages(norm).write.mode("overwrite").parquet(paths["decoded"])
@@ -63,11 +68,28 @@ def run_pricing_job(spark: SparkSession, norm: DataFrame, ticks: DataFrame, out_
     recs.write.mode("overwrite").parquet(paths["records"])
     keyed = _messages(spark.read.parquet(paths["records"]), F.col("sensor_id"), POWER_FIELDS)
     spread = keyed.repartition(partitions, "key") if partitions else keyed.repartition("key")
-    spread.sortWithinPartitions("key", "seq").write.mode("overwrite").parquet(paths["power_topic"])
+    publish(spread.sortWithinPartitions("key", "seq"), topic or Topic({"path": paths["power_topic"]}))
     decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
     return paths
 
 
+def run_publish_job(spark: SparkSession, raw: DataFrame, catalog: DataFrame, ticks: DataFrame, out_dir: str,
+                    norm: Topic, priced: Topic, rejects: Topic) -> None:
+    """Publish readings, power records and rejected lines to three topics, each in its own format.
+
+    Readings have no key, power records that of their sensor. Rejected lines are JSON with
+    ``reason`` and ``line``. Raw lines are normalized once, into a table under ``out_dir``.
+    """
+    normalize(raw, catalog).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
+    outcomes = spark.read.parquet(f"{out_dir}/outcomes")
+    accepted = outcomes.where(F.col("status") == ACCEPTED)
+    publish(_messages(accepted, F.lit(None), NORMALIZED_FIELDS), norm)
+    records = power.power_records(power.with_price(accepted, ticks), keep=TIMES)
+    publish(_messages(records, F.col("sensor_id"), POWER_FIELDS), priced)
+    rejected = outcomes.where(F.col("status") == REJECTED).withColumnRenamed("value", "line")
+    publish(_messages(rejected, F.lit(None), ["reason", "line"]), rejects)
+
+
 def run_load_points_job(spark: SparkSession, messages: DataFrame, out_dir: str) -> dict[str, str]:
     """Points partitioned by UTC date, one per stored message, and rejected messages."""
     paths = {k: f"{out_dir}/{k}" for k in ("decoded", "points", "rejects")}
@@ -167,5 +189,5 @@ def run_reprice_corrections(spark: SparkSession, corrections: DataFrame, accepte
 __all__ = [
     "run_normalize_job", "run_pricing_job", "run_load_points_job", "run_end_to_end_job",
     "run_archive_backfill_job", "run_line_protocol_export", "run_merge_points", "run_reprice_corrections",
-    "run_store_upkeep", "run_refresh_rollups",
+    "run_publish_job", "run_store_upkeep", "run_refresh_rollups",
 ]

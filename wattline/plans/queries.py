@@ -19,9 +19,10 @@ from ..operators.asof import asof_join
 from ..operators.joins import lookup_side
 from ..operators.live_price import with_live_price
 from ..operators.normalize import ACCEPTED, REJECTED, UNKNOWN_SENSOR
-from ..schemas import SERIES_KEY
+from ..schemas import NORMALIZED_FIELDS, POWER_FIELDS, SERIES_KEY
 from ..session import run_folder
 from ..sources import tables as T
+from ..sources.topics import Topic, read_published
 from . import jobs
 from .hourly import write_hours
 from .readings import end_to_end_points, latest_reading_per_second, priced_records
@@ -100,6 +101,22 @@ def encode_power(spark: SparkSession, base_dir: str) -> DataFrame:
     return codec.encode_power(power_records(spark, base_dir))
 
 
+def publish_topics_job(spark: SparkSession, base_dir: str, norm: Topic | None = None, priced: Topic | None = None,
+                       rejects: Topic | None = None) -> DataFrame:
+    """Readings and power records as their consumers read them, from topics in any format."""
+    out = run_folder(spark, "publish")
+    norm = norm or Topic({"path": f"{out}/norm"})
+    priced = priced or Topic({"path": f"{out}/power"})
+    jobs.run_publish_job(spark, T.raw_readings(spark, base_dir), T.sensor_catalog(spark, base_dir),
+                         T.price_ticks(spark, base_dir), out, norm, priced, rejects or Topic({"path": f"{out}/rejects"}))
+    envelope = ["seq", "key", "event_time", "publish_time"]
+    readings = codec.decode_normalized(read_published(spark, norm)).select(
+        F.lit("norm").alias("topic"), *envelope, *NORMALIZED_FIELDS)
+    records = codec.decode_power(read_published(spark, priced)).select(F.lit("power").alias("topic"), *envelope, *POWER_FIELDS)
+    return readings.unionByName(records, allowMissingColumns=True).select(
+        "topic", "seq", "key", "event_time", "publish_time", *POWER_FIELDS)
+
+
 def end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
     outcomes = normalize.classify(T.raw_readings(spark, base_dir), T.sensor_catalog(spark, base_dir))
     pts = end_to_end_points(outcomes, T.price_ticks(spark, base_dir))

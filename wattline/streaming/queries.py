@@ -17,7 +17,7 @@ from ..plans.store import compact, read_store
 from ..schemas import ENVELOPE, OUTCOME, POINT, POWER_RECORD, PROTOCOL_LINE
 from ..session import run_folder
 from ..sources import tables as T
-from ..sources.topics import read_topic_stream, read_written_topic
+from ..sources.topics import Topic, read_published, read_topic_stream
 from . import jobs
 from .tables import BATCH, read_batches, read_keyed
 
@@ -59,16 +59,17 @@ def stream_end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_store(spark, run.out("points")).select(*POINT_COLUMNS)
 
 
-def stream_topic_chain_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalizing, pricing and loading as three jobs that share nothing but their topics."""
+def stream_topic_chain_job(spark: SparkSession, base_dir: str, norm: Topic | None = None,
+                           priced: Topic | None = None) -> DataFrame:
+    """Normalizing, pricing and loading as three jobs that share nothing but their topics, in any format."""
     normalizing, pricing, loading = _run(spark, "chain-normalize"), _run(spark, "chain-price"), _run(spark, "chain-load")
-    raw = read_topic_stream(spark, base_dir, "raw_readings")
-    jobs.normalize_stream(spark, raw, T.sensor_catalog(spark, base_dir), normalizing).awaitTermination()
-    norm = read_written_topic(spark, normalizing.out("norm_topic"), "norm_messages")
-    jobs.pricing_stream(spark, norm, read_topic_stream(spark, base_dir, "price_ticks"), pricing).awaitTermination()
-    jobs.release_records(spark, pricing)
-    priced = read_written_topic(spark, pricing.out("power_topic"), "power_messages")
-    jobs.load_stream(spark, priced, loading).awaitTermination()
+    norm = norm or Topic({"path": normalizing.out("norm_topic")})
+    priced = priced or Topic({"path": pricing.out("power_topic")})
+    raw, ticks = read_topic_stream(spark, base_dir, "raw_readings"), read_topic_stream(spark, base_dir, "price_ticks")
+    jobs.normalize_stream(spark, raw, T.sensor_catalog(spark, base_dir), normalizing, topic=norm).awaitTermination()
+    jobs.pricing_stream(spark, read_published(spark, norm, stream=True), ticks, pricing, topic=priced).awaitTermination()
+    jobs.release_records(spark, pricing, topic=priced)
+    jobs.load_stream(spark, read_published(spark, priced, stream=True), loading).awaitTermination()
     return upsert_points(read_batches(spark, loading.out("points"), POINT)).select(*POINT_COLUMNS)
 
 
