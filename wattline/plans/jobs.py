@@ -19,6 +19,7 @@ from ..functions.json_codec import encode_object
 from ..functions.timeparts import utc_day_of_timestamp
 from ..operators import archive as arc
 from ..operators import codec, power
+from ..operators.joins import lookup_side
 from ..operators.messages import one_per_seq
 from ..operators.normalize import ACCEPTED, REJECTED, classify, normalize
 from ..operators.points import line_protocol, upsert_points
@@ -26,7 +27,7 @@ from ..schemas import NORMALIZED_FIELDS, POINT, POWER_FIELDS
 from .readings import as_points, end_to_end_points
 from ..sources.topics import Topic, publish
 from .hourly import refresh_hours
-from .sample_store import load_and_shrink
+from .sample_store import append_samples, load_and_shrink, read_samples
 from .store import merge_into_store, read_store, with_date
 
 TIMES = ["event_time", "publish_time"]
@@ -125,6 +126,28 @@ def run_archive_backfill_job(spark: SparkSession, lines: DataFrame, out_dir: str
     return paths
 
 
+def run_archive_to_store(spark: SparkSession, lines: DataFrame, ticks: DataFrame, catalog: DataFrame,
+                         store_path: str, out_dir: str, sample_seconds: int = 60) -> dict[str, str]:
+    """Add archived samples to the long-term store as priced points, where it has nothing of their time.
+
+    Samples of sensors that the catalog lacks are counted in a report instead. A second run
+    finds all its samples covered and adds nothing.
+    """
+    paths = {k: f"{out_dir}/{k}" for k in ("archived", "unknown_sensors")}
+    known = lookup_side(catalog.select(F.col("sensor_id").alias("_id"), "sensor_name", "room"))
+    samples = arc.archive_samples(lines)
+    samples.join(known, samples["sensor_id"] == known["_id"], "left").write.mode("overwrite").parquet(paths["archived"])
+    archived = spark.read.parquet(paths["archived"])
+    (archived.where("_id is null").groupBy("sensor_id").agg(F.count("*").alias("samples"))
+     .write.mode("overwrite").parquet(paths["unknown_sensors"]))
+    priced = power.with_price(archived.where("_id is not null").withColumnRenamed("ts", "timestamp"), ticks)
+    # No message stands behind these points: their seq comes before any other.
+    points = power.to_points(power.with_power(priced, sample_seconds).withColumn("seq", F.lit(-1).cast("bigint")))
+    fresh = arc.uncovered(points.where("time_ms is not null"), read_samples(spark, store_path), sample_seconds)
+    append_samples(fresh, store_path, sample_seconds)
+    return paths
+
+
 def run_line_protocol_export(points: DataFrame, out_dir: str, lines_per_file: int = LINES_PER_FILE) -> str:
     """Gzip text files of line protocol, at most ``lines_per_file`` lines each."""
     path = f"{out_dir}/line_protocol"
@@ -189,5 +212,5 @@ def run_reprice_corrections(spark: SparkSession, corrections: DataFrame, accepte
 __all__ = [
     "run_normalize_job", "run_pricing_job", "run_load_points_job", "run_end_to_end_job",
     "run_archive_backfill_job", "run_line_protocol_export", "run_merge_points", "run_reprice_corrections",
-    "run_publish_job", "run_store_upkeep", "run_refresh_rollups",
+    "run_archive_to_store", "run_publish_job", "run_store_upkeep", "run_refresh_rollups",
 ]

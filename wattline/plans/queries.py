@@ -26,7 +26,7 @@ from ..sources.topics import Topic, read_published
 from . import jobs
 from .hourly import write_hours
 from .readings import end_to_end_points, latest_reading_per_second, priced_records
-from .sample_store import SAMPLE_COLUMNS, read_samples
+from .sample_store import SAMPLE_COLUMNS, read_samples, write_samples
 from .store import append_points, read_store
 
 NORMALIZE_COLUMNS = ["seq", "status", "reason", "timestamp", "sensor_id", "V", "I",
@@ -460,6 +460,15 @@ def archive_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return arc.backfill_raw(T.archive_lines(spark, base_dir))
 
 
+def archive_to_store_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored points and, where they leave time uncovered, the priced samples of the uploaded archives."""
+    out = run_folder(spark, "archive")
+    write_samples(_kept(spark, base_dir), f"{out}/samples")
+    jobs.run_archive_to_store(spark, T.archive_lines(spark, base_dir), T.price_ticks(spark, base_dir),
+                              T.sensor_catalog(spark, base_dir), f"{out}/samples", out)
+    return read_samples(spark, f"{out}/samples").select(*[c for c in SAMPLE_COLUMNS if c != "samples"])
+
+
 def archive_history_cost(spark: SparkSession, base_dir: str, sample_seconds: int = 60) -> DataFrame:
     return arc.history_cost(T.archive_lines(spark, base_dir), T.price_ticks(spark, base_dir), sample_seconds)
 

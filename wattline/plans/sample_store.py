@@ -37,11 +37,12 @@ _STORED = T.StructType([
 ])
 
 
-def as_samples(points: DataFrame) -> DataFrame:
-    """Points as rows of width 1, with their UTC date."""
+def as_samples(points: DataFrame, width_s: int = 1) -> DataFrame:
+    """Points that each stand for ``width_s`` seconds as rows of the store, with their UTC date."""
+    energy = F.col("Pkw") / 3600.0 if width_s == 1 else F.col("Pkw") * float(width_s) / 3600.0
     return with_date(points).select(
-        *POINT_KEY, *POINT_FIELDS, "seq", DATE, F.lit(1).alias("width_s"), F.lit(1).cast("bigint").alias("samples"),
-        (F.col("Pkw") / 3600.0).alias("energy_kwh"), *[F.col(c).isNotNull().cast("bigint").alias(f"n_{c}") for c in MEANS])
+        *POINT_KEY, *POINT_FIELDS, "seq", DATE, F.lit(width_s).alias("width_s"), F.lit(1).cast("bigint").alias("samples"),
+        energy.alias("energy_kwh"), *[F.col(c).isNotNull().cast("bigint").alias(f"n_{c}") for c in MEANS])
 
 
 def shrink(rows: DataFrame, due: Column, width_s: int) -> DataFrame:
@@ -93,6 +94,12 @@ def write_samples(points: DataFrame, path: str) -> None:
     as_samples(points).withColumn("run", F.lit(None).cast("date")).write.mode("overwrite").partitionBy(DATE).parquet(path)
 
 
+def append_samples(points: DataFrame, path: str, width_s: int) -> None:
+    """Add points that each stand for ``width_s`` seconds; stored rows stay as they are."""
+    rows = as_samples(points, width_s).withColumn("run", F.lit(None).cast("date"))
+    rows.write.mode("append").partitionBy(DATE).parquet(path)
+
+
 def shrink_aged(spark: SparkSession, path: str, keep_days: int = 7, width_s: int = 60) -> None:
     """Replace the dates before the last ``keep_days`` by one row per series and window.
 
