@@ -26,7 +26,7 @@ from ..sources.topics import Topic, read_published
 from . import jobs
 from .hourly import write_hours
 from .readings import end_to_end_points, latest_reading_per_second, priced_records
-from .sample_store import SAMPLE_COLUMNS, read_samples, write_samples
+from .sample_store import SAMPLE_COLUMNS, read_samples, shrink_aged, write_samples
 from .store import append_points, read_store
 
 NORMALIZE_COLUMNS = ["seq", "status", "reason", "timestamp", "sensor_id", "V", "I",
@@ -406,10 +406,11 @@ def approx_power_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def downsample_points_job(spark: SparkSession, base_dir: str, keep_days: int = 7, width_s: int = 60) -> DataFrame:
-    """The point store with its old days reduced to one row per series and minute; totals stay."""
-    recent_ms = upkeep.first_recent_ms(T.power_points(spark, base_dir), keep_days)
-    return upkeep.downsample_points(_kept(spark, base_dir), recent_ms, width_s).select(
-        *SERIES_KEY, "time_ms", "width_s", "samples", "V", "I", "Pkw", "energy_kwh", "power_cons")
+    """The long-term store after its old days were replaced by one row per series and minute; totals stay."""
+    path = f"{run_folder(spark, 'downsample')}/samples"
+    write_samples(_kept(spark, base_dir), path)
+    shrink_aged(spark, path, keep_days, width_s)
+    return read_samples(spark, path).select(*SAMPLE_COLUMNS)
 
 
 def store_upkeep_job(spark: SparkSession, base_dir: str, keep_days: int = 3, width_s: int = 60) -> DataFrame:
