@@ -20,6 +20,7 @@ from ..functions.timeparts import utc_day_of_timestamp
 from ..operators import archive as arc
 from ..operators import codec, power
 from ..operators.joins import lookup_side
+from ..operators.layout import by_sensor
 from ..operators.messages import one_per_seq
 from ..operators.normalize import ACCEPTED, REJECTED, classify, normalize
 from ..operators.points import line_protocol, upsert_points
@@ -56,11 +57,13 @@ def run_normalize_job(spark: SparkSession, raw: DataFrame, catalog: DataFrame, o
 
 
 def run_pricing_job(spark: SparkSession, norm: DataFrame, ticks: DataFrame, out_dir: str,
-                    partitions: int | None = None, topic: Topic | None = None) -> dict[str, str]:
-    """Power records, keyed power JSON messages hash-partitioned by sensor, and rejected messages.
+                    partitions: int | None = None, topic: Topic | None = None,
+                    split_sensors: bool = False) -> dict[str, str]:
+    """Power records, keyed power JSON messages partitioned by sensor, and rejected messages.
 
     Messages of one sensor share a partition: one of ``partitions``, or of the
-    session's shuffle partitions. They go to ``topic``, or to the folder ``power_topic``.
+    session's shuffle partitions. ``split_sensors`` spreads a sensor with very many
+    messages over several. They go to ``topic``, or to the folder ``power_topic``.
     """
     paths = {k: f"{out_dir}/{k}" for k in ("decoded", "records", "power_topic", "rejects")}
     codec.decode_normalized_messages(norm).write.mode("overwrite").parquet(paths["decoded"])
@@ -68,8 +71,7 @@ def run_pricing_job(spark: SparkSession, norm: DataFrame, ticks: DataFrame, out_
     recs = power.power_records(power.with_price(decoded.where(F.col("reason").isNull()), ticks), keep=TIMES)
     recs.write.mode("overwrite").parquet(paths["records"])
     keyed = _messages(spark.read.parquet(paths["records"]), F.col("sensor_id"), POWER_FIELDS)
-    spread = keyed.repartition(partitions, "key") if partitions else keyed.repartition("key")
-    publish(spread.sortWithinPartitions("key", "seq"), topic or Topic({"path": paths["power_topic"]}))
+    publish(by_sensor(keyed, ["key", "seq"], partitions, split_sensors), topic or Topic({"path": paths["power_topic"]}))
     decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
     return paths
 

@@ -17,6 +17,7 @@ from ..operators import archive as arc
 from ..operators import codec, messages, normalize, points, power, prices, quality, rollups, upkeep
 from ..operators.asof import asof_join
 from ..operators.joins import lookup_side
+from ..operators.layout import by_sensor
 from ..operators.live_price import with_live_price
 from ..operators.normalize import ACCEPTED, REJECTED, UNKNOWN_SENSOR
 from ..schemas import NORMALIZED_FIELDS, POWER_FIELDS
@@ -247,14 +248,14 @@ def pricing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _norm_priced(spark, base_dir).select(*POWER_RECORD_COLUMNS)
 
 
-def partition_by_sensor(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
-    """Priced power records hash-partitioned by ``sensor_id`` into a fixed number of partitions.
+def partition_by_sensor(spark: SparkSession, base_dir: str, partitions: int = 8, split_sensors: bool = False) -> DataFrame:
+    """Priced power records in a fixed number of partitions, ordered by sensor and time within each.
 
-    Rows of one sensor land in one partition, ordered by time within it, so a
-    keyed sink writes each sensor's records in order.
+    By default a sensor's rows land in one partition. ``split_sensors`` lets a
+    sensor with very many rows fill several, one stretch of time after another.
     """
     recs = _norm_priced(spark, base_dir).select(*POWER_RECORD_COLUMNS)
-    return recs.repartition(partitions, "sensor_id").sortWithinPartitions("sensor_id", "timestamp", "seq")
+    return by_sensor(recs, ["sensor_id", "timestamp", "seq"], partitions, split_sensors)
 
 
 def decode_power(spark: SparkSession, base_dir: str) -> DataFrame:
