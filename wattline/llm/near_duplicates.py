@@ -1,9 +1,15 @@
 """Join documents whose sets of word n-grams are similar.
 
-MinHash with fixed bands. Every distinct text gets ``trees`` short signatures, all
-of one length: the longest at which a pair at the similarity threshold shares a
-signature with the target probability. Texts that share one are candidates. Candidates that are connected form a family, and within families
-every pair is compared exactly, over all n-grams.
+A MinHash LSH forest. Every distinct text gets ``trees`` signatures of ``LEVELS``
+hashes; the sorted signatures of one tree are a prefix trie. Texts that share a
+prefix at which a pair at the threshold meets with the target recall are
+brought together, and texts connected in this way form a family.
+
+Within families, texts that share whole signatures are compared first, exactly and
+over all n-grams. Then the matched prefixes are shortened hash by hash. The links found
+so far and their similarities tell how many links prefixes of this length miss;
+once these are few enough for the target, shortening ends. So the
+comparisons follow from shared prefixes, not from the size of a family.
 
 Copies count once throughout and come back with their number. A family beyond
 ``_UNIT`` n-grams is compared in blocks, each pair of blocks by itself, so no
@@ -24,21 +30,24 @@ from wattline.llm.components import connected_components
 from wattline.llm.storage import stored
 from wattline.operators.joins import lookup_side
 
-_SKETCH = "doc_id long, node long, n_grams int, grams binary, prefixes array<long>"
+_SKETCH = "doc_id long, node long, n_grams int, grams binary, signatures array<long>"
+LEVELS = 8  # hashes of a signature, one byte each
 _UNIT = 1 << 20
 _U = np.uint64
 
 
-def prefix_length(threshold: float, trees: int, longest: int, recall: float) -> int:
-    """Longest prefix at which a pair at ``threshold`` meets in one of ``trees`` with probability ``recall``."""
-    length = longest
-    while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
-        length -= 1
-    return length
+def meeting(similarity: np.ndarray | float, trees: int, length: int) -> np.ndarray | float:
+    """Probability that a pair shares a prefix of ``length`` in one of ``trees``."""
+    return 1 - (1 - similarity**length) ** trees
+
 
+def prefix_length(threshold: float, trees: int, recall: float) -> int:
+    """Longest prefix at which a pair at ``threshold`` meets with probability ``recall``."""
+    return next((n for n in range(LEVELS, 1, -1) if meeting(threshold, trees, n) >= recall), 1)
 
-def _sketch(ngram: int, trees: int, prefix: int) -> Callable:
-    factors = np.random.default_rng(20240229).integers(1, 1 << 63, trees * prefix, dtype=np.uint64) * _U(2) + _U(1)
+
+def _sketch(ngram: int, trees: int) -> Callable:
+    factors = np.random.default_rng(20240229).integers(1, 1 << 63, trees * LEVELS, dtype=np.uint64) * _U(2) + _U(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batches):
@@ -55,15 +64,15 @@ def _sketch(ngram: int, trees: int, prefix: int) -> Callable:
             bounds = np.searchsorted(doc, np.arange(n + 1))
             some = np.flatnonzero(np.diff(bounds))
             first = bounds[some]
-            prefixes = np.zeros((n, trees), dtype=_U)
+            signatures = np.zeros((n, trees), dtype=_U)
             node = np.zeros(n, dtype=_U)
             if len(some):
                 spread = T.mix(gram + _U(1))
                 node[some] = np.add.reduceat(spread, first)
                 for t in range(trees):
-                    for factor in factors[t * prefix : (t + 1) * prefix]:
+                    for factor in factors[t * LEVELS : (t + 1) * LEVELS]:
                         lowest = np.minimum.reduceat(spread * factor, first)
-                        prefixes[some, t] = T.mix(prefixes[some, t] * _U(31) + lowest + _U(t))
+                        signatures[some, t] = signatures[some, t] << _U(8) | T.mix(lowest) >> _U(56)
             data = gram.astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [
@@ -71,54 +80,102 @@ def _sketch(ngram: int, trees: int, prefix: int) -> Callable:
                     pa.array(T.mix(node).view(np.int64), mask=np.diff(bounds) == 0),
                     pa.array(np.diff(bounds).astype(np.int32)),
                     pa.array([data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
-                    T.lists(prefixes.view(np.int64).ravel(), np.arange(n + 1) * trees),
+                    T.lists(signatures.view(np.int64).ravel(), np.arange(n + 1) * trees),
                 ],
-                names=["doc_id", "node", "n_grams", "grams", "prefixes"],
+                names=["doc_id", "node", "n_grams", "grams", "signatures"],
             )
 
     return sketch
 
 
-def _compare(threshold: float) -> Callable:
+def _buckets(signatures: np.ndarray, order: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each tree and text: where, in the tree's ``order``, texts with the same prefix begin, and their number."""
+    begin, size = np.empty(order.shape, dtype=np.int64), np.empty(order.shape, dtype=np.int64)
+    for t, texts in enumerate(order):
+        prefix = signatures[texts, t] >> _U(8 * (LEVELS - length))
+        first = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
+        n = np.diff(np.append(first, len(prefix)))
+        begin[t, texts], size[t, texts] = np.repeat(first, n), np.repeat(n, n)
+    return begin, size
+
+
+def partners(signatures: np.ndarray, order: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text with the later ones whose longest prefix in common with it, over all trees, has ``length`` hashes.
+
+    ``signatures`` has a row for each text and a column for each tree; ``order`` sorts each column.
+    """
+    n = len(signatures)
+    begin, size = _buckets(signatures, order, length)
+    longer = length < LEVELS
+    grown = size > (_buckets(signatures, order, length + 1)[1] if longer else 1)
+    flat = order.ravel()
+    begin += np.arange(len(order))[:, None] * n
+    for i in np.flatnonzero(grown.any(axis=0)):
+        trees = grown[:, i]
+        at, many = begin[trees, i], size[trees, i]
+        others = flat[np.repeat(at - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+        if len(others) * 8 < n:
+            others = np.unique(others[others > i])
+        else:
+            met = np.zeros(n, dtype=bool)
+            met[others] = True
+            others = np.flatnonzero(met[i + 1 :]) + i + 1
+        if longer and len(others):
+            apart = (signatures[others] ^ signatures[i]) >> _U(8 * (LEVELS - length - 1))
+            others = others[apart.all(axis=1)]
+        if len(others):
+            yield int(i), others
+
+
+def _compare(threshold: float, recall: float) -> Callable:
     def compare(key: tuple[pa.Scalar, ...], unit: pa.Table) -> pa.Table:
         """Count the links of each text of a unit and connect those that are linked.
 
         A unit of two different blocks counts only links between them, also if one has no text here.
         """
         _, low_block, high_block = (k.as_py() for k in key)
+        crossing = 0 <= low_block != high_block
         node, copies, side = (unit.column(c).to_numpy() for c in ("node", "copies", "side"))
         sets = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in unit.column("grams")]
         size = np.array([len(s) for s in sets])
-        doc = np.repeat(np.arange(len(sets)), size)
-        gram = np.concatenate(sets)
-        order = np.argsort(gram, kind="stable")
-        posting = doc[order]
-        new = np.flatnonzero(np.diff(gram[order], prepend=-1))
-        # For every n-gram of a text: the texts that hold it too and come later in the unit.
-        rank = np.empty(len(gram), dtype=np.int64)
-        rank[order] = np.arange(len(gram))
-        last = np.repeat(np.append(new[1:], len(gram)), np.diff(np.append(new, len(gram))))
-        crossing = 0 <= low_block != high_block
-        links, label = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
         begin = np.cumsum(size) - size
-        for i in range(len(sets)):
-            low = rank[begin[i] : begin[i] + size[i]]
-            n = last[low] - low - 1
-            low, n = low[n > 0], n[n > 0]
-            if not len(n):
-                continue
-            other = posting[np.repeat(low + 1 - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            common = np.bincount(other, minlength=len(sets))
-            near = np.flatnonzero(common >= threshold * (size + size[i] - common) - 1e-9)
-            near = near[common[near] > 0]
-            if crossing:
-                near = near[side[near] != side[i]]
-            if len(near):
-                links[i] += copies[near].sum()
-                links[near] += copies[i]
-                labels = np.unique(label[np.append(near, i)])
-                if len(labels) > 1:
-                    label[np.isin(label, labels)] = labels[0]
+        values, gram = np.unique(np.concatenate(sets), return_inverse=True)
+        signatures = pa.concat_arrays([c.flatten() for c in unit.column("signatures").chunks]).to_numpy()
+        signatures = signatures.view(_U).reshape(len(sets), -1)
+        trees = signatures.shape[1]
+        order = np.argsort(signatures, axis=0, kind="stable").T.copy()
+
+        own = np.zeros(len(values), dtype=bool)
+        links, label = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
+        alike = []
+        for length in range(LEVELS, 0, -1):
+            for i, others in partners(signatures, order, length):
+                if crossing:
+                    others = others[side[others] != side[i]]
+                n = size[others]
+                fit = np.minimum(n, size[i]) >= threshold * np.maximum(n, size[i]) - 1e-9
+                others, n = others[fit], n[fit]
+                if not len(others):
+                    continue
+                mine = gram[begin[i] : begin[i] + size[i]]
+                own[mine] = True
+                first = np.cumsum(n) - n
+                common = np.add.reduceat(own[gram[np.repeat(begin[others] - first, n) + np.arange(n.sum())]], first, dtype=np.int64)
+                own[mine] = False
+                union = n + size[i] - common
+                near = common >= threshold * union - 1e-9
+                if near.any():
+                    alike.append(common[near] / union[near])
+                    near = others[near]
+                    links[i] += copies[near].sum()
+                    links[near] += copies[i]
+                    labels = np.unique(label[np.append(near, i)])
+                    if len(labels) > 1:
+                        label[np.isin(label, labels)] = labels[0]
+            # One more link, right at the threshold, stands for those of a unit that has shown few.
+            found = np.concatenate([*alike, [threshold]])
+            if (1 / meeting(found, trees, length) - 1).sum() <= (1 - recall) * len(found):
+                break
         linked = links > 0
         return pa.table({"a": node[linked], "b": node[label[linked]], "links": links[linked]})
 
@@ -126,7 +183,7 @@ def _compare(threshold: float) -> Callable:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, ngram: int = 5, threshold: float = 0.8, trees: int = 24, longest: int = 10, recall: float = 0.999
+    docs: DataFrame, ngram: int = 5, threshold: float = 0.8, trees: int = 24, recall: float = 0.999
 ) -> DataFrame:
     """Group documents whose sets of ``ngram`` words have a Jaccard similarity of ``threshold`` or more.
 
@@ -140,17 +197,21 @@ def near_duplicate_classes(
     each other. A row without a ``doc_id`` counts as a copy or link of others
     but never names a class, unless all of the class lack one. Further columns
     play no part.
+
+    ``recall`` is the share of links at the threshold whose texts are expected to
+    meet; within families a tenth of that loss is allowed on top.
     """
-    prefix = prefix_length(threshold, trees, longest, recall)
+    shorter = 8 * (LEVELS - prefix_length(threshold, trees, recall))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(rows.mapInArrow(_sketch(ngram, trees, prefix), _SKETCH), "sketches")
+    sketches = stored(rows.mapInArrow(_sketch(ngram, trees), _SKETCH), "sketches")
     texts = stored(
         sketches.filter("node is not null").groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("n_grams").alias("n_grams"),
-             F.first("prefixes").alias("prefixes")),
+             F.first("signatures").alias("signatures")),
         "texts",
     )
-    members = texts.select("node", F.explode("prefixes").alias("prefix"))
+    members = texts.select("node", F.posexplode("signatures").alias("tree", "signature"))
+    members = members.select("node", F.xxhash64("tree", F.shiftrightunsigned("signature", shorter)).alias("prefix"))
     shared = members.groupBy("prefix").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = stored(shared.select("prefix", "b"), "prefixes")
     candidates = members.join(lookup_side(shared), "prefix").select(F.col("node").alias("a"), "b")
@@ -172,10 +233,10 @@ def near_duplicate_classes(
     )
     # Most texts resemble no other, so their n-grams stay where they are while the families are few enough to send.
     first = lookup_side(families.select("node", F.col("doc_id").alias("first_id")))
-    grams = sketches.select("node", "doc_id", "grams").join(first, "node").filter("doc_id <=> first_id").dropDuplicates(["node"])
+    grams = sketches.select("node", "doc_id", "grams", "signatures").join(first, "node").filter("doc_id <=> first_id").dropDuplicates(["node"])
     linked = stored(
-        placed.join(grams.select("node", "grams"), "node")
-        .groupBy("unit", "low", "high").applyInArrow(_compare(threshold), "a long, b long, links long"),
+        placed.join(grams.select("node", "grams", "signatures"), "node")
+        .groupBy("unit", "low", "high").applyInArrow(_compare(threshold, 1 - (1 - recall) / 10), "a long, b long, links long"),
         "links",
     )
     labels = connected_components(linked.select("a", "b"))
