@@ -8,13 +8,14 @@ Parameters have defaults and can be passed by keyword.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeparts import SECONDS_PER_DAY, utc_day
 from ..operators import archive as arc
-from ..operators import codec, messages, normalize, points, power, prices, quality, rollups, upkeep
+from ..operators import codec, households, messages, normalize, points, power, prices, quality, rollups, upkeep
 from ..operators.asof import asof_join
 from ..operators.joins import lookup_side
 from ..operators.layout import by_sensor
@@ -25,6 +26,7 @@ from ..session import run_folder
 from ..sources import tables as T
 from ..sources.topics import Topic, read_published
 from . import jobs
+from .erasure import SENSORS, run_erase_homes
 from .hourly import write_hours
 from .readings import end_to_end_points, latest_reading_per_second, priced_records
 from .sample_store import SAMPLE_COLUMNS, read_samples, shrink_aged, write_samples
@@ -452,8 +454,44 @@ def tariff_period_cost(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("power_cons").alias("cost"))
 
 
+# ---- households ------------------------------------------------------------
+
+def unmetered_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each home's mains power no appliance sensor accounts for."""
+    return households.unmetered_load(_kept(spark, base_dir), T.sensor_catalog(spark, base_dir))
+
+
+def filled_load_curve(spark: SparkSession, base_dir: str, step_s: int = 3600) -> DataFrame:
+    """Each sensor's power at a regular step without holes, as charts and models need it."""
+    return households.filled_load_curve(_kept(spark, base_dir), step_s)
+
+
+def load_forecast(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    """Hourly power of each sensor on ``day`` (ISO date, by default the last with points), forecast from earlier days."""
+    kept = _kept(spark, base_dir)
+    if day is None:
+        number = T.power_points(spark, base_dir).agg(F.max(F.floor(F.col("time_ms") / (SECONDS_PER_DAY * 1000)))).first()[0] or 0
+    else:
+        number = (date.fromisoformat(day) - date(1970, 1, 1)).days
+    return households.load_forecast(kept, number)
+
+
+def erase_homes_job(spark: SparkSession, base_dir: str, home_ids: Iterable[int] | None = None) -> DataFrame:
+    """Rows deleted from each table when homes leave and ask for their data to be erased."""
+    catalog = T.sensor_catalog(spark, base_dir)
+    if home_ids is None:
+        owner = catalog.where(F.col("sensor_id") == int(SELECT_SENSORS[0])).select("home_id").distinct()
+        home_ids = [r.home_id for r in owner.collect()]
+    tables = {name: T.read_table(spark, base_dir, name) for name in SENSORS}
+    return run_erase_homes(spark, tables, [int(h) for h in home_ids if h is not None], run_folder(spark, "erased"))
+
+
 # ---- meter archives --------------------------------------------------------
 
+def meter_register_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arc.meter_register_check(T.archive_lines(spark, base_dir))
+
+
 def scan_meter_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return arc.scan_meter_archive(T.archive_lines(spark, base_dir))
 

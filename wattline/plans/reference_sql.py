@@ -508,6 +508,38 @@ SELECT home_id, CASE WHEN price IS NULL THEN 'none' WHEN p1 IS NULL OR price <=
 FROM q LEFT JOIN bands ON d = time_ms // 86400000 GROUP BY 1, 2
 """
 
+UNMETERED_LOAD_SQL = f"""
+WITH {_KEPT},
+loads AS (SELECT sensor_id, {_DAY_MS} AS day, avg("Pkw") AS kw FROM kept WHERE "Pkw" IS NOT NULL GROUP BY ALL),
+named AS (
+  SELECT c.home_id, l.day, l.kw, coalesce(lower(regexp_replace(c.sensor_name, '^\\s+|\\s+$', '', 'g')) = 'mains', false) AS m
+  FROM loads l JOIN sensor_catalog c ON CAST(c.sensor_id AS VARCHAR) = l.sensor_id),
+homes AS (
+  SELECT home_id, day, sum(kw) FILTER (m) AS mains_kw, sum(kw) FILTER (NOT m) AS appliances_kw,
+         count(*) FILTER (NOT m) AS appliances
+  FROM named GROUP BY ALL)
+SELECT *, mains_kw - appliances_kw AS unmetered_kw,
+       CASE WHEN mains_kw <> 0 THEN (mains_kw - appliances_kw) / mains_kw END AS unmetered_share
+FROM homes WHERE mains_kw IS NOT NULL AND appliances_kw IS NOT NULL
+"""
+
+FILLED_LOAD_CURVE_SQL = f"""
+WITH {_KEPT},
+steps AS (SELECT sensor_id, CAST(floor(time_ms / 3600000) AS BIGINT) AS k, count(*) AS n, avg("Pkw") AS kw
+          FROM kept WHERE "Pkw" IS NOT NULL GROUP BY ALL),
+ends AS (SELECT sensor_id, unnest(range(min(k), max(k) + 1)) AS k FROM steps GROUP BY sensor_id),
+wide AS (
+  SELECT e.sensor_id, e.k, s.n, s.kw,
+         last_value(CASE WHEN s.n > 0 THEN {{'k': e.k, 'kw': s.kw}} END IGNORE NULLS) OVER past AS a,
+         first_value(CASE WHEN s.n > 0 THEN {{'k': e.k, 'kw': s.kw}} END IGNORE NULLS) OVER future AS b
+  FROM ends e LEFT JOIN steps s ON s.sensor_id IS NOT DISTINCT FROM e.sensor_id AND s.k = e.k
+  WINDOW past AS (PARTITION BY e.sensor_id ORDER BY e.k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         future AS (PARTITION BY e.sensor_id ORDER BY e.k ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT sensor_id, make_timestamp(k * 3600000000) AS step_start, coalesce(n, 0) AS samples,
+       coalesce(kw, a.kw + (b.kw - a.kw) * (k - a.k) / (b.k - a.k)) AS pkw
+FROM wide
+"""
+
 APPROX_POWER_QUANTILES_SQL = None  # approximate by design; checked by rank tolerance instead
 
 REFERENCE_SQL = {
